@@ -166,3 +166,73 @@ def cohort_counts(units: DataFrame, *group_cols: str | Column) -> DataFrame:
         F.count_if(g == "B").alias("n_b"),
         F.count_if(g == "C").alias("n_c"),
     )
+
+
+def label_within_days(events: DataFrame, days: int) -> DataFrame:
+    """Two-way label with a conversion window: a carted item is ``converted``
+    when the same user buys that product, in any session, at a time p with
+    ``c <= p <= c + days`` for one of the item's cart times c.
+
+    Pairs of carts and purchases are never formed. Cart times are reduced to
+    their first and last per item and day, purchases to their first and last
+    per user, product and day; each cart day is then matched, by equi-join, to
+    the ``days + 1`` calendar days its window touches. On the first day a
+    purchase must come after the earliest cart, on the last day before the
+    latest cart plus the window, and any purchase in between qualifies.
+    ``censored`` marks items whose earliest cart plus the window runs past the
+    last event of the log.
+    """
+    if days <= 0:
+        raise ValueError("days must be positive")
+    t = F.col("event_time")
+    carts = (
+        events.where((F.col("event_type") == "cart") & F.col("user_session").isNotNull())
+        .groupBy("user_id", "user_session", "product_id", F.to_date(t).alias("cart_day"))
+        .agg(F.min(t).alias("c_min"), F.max(t).alias("c_max"))
+    )
+    buys = (
+        events.where(F.col("event_type") == "purchase")
+        .groupBy("user_id", "product_id", F.to_date(t).alias("day"))
+        .agg(F.min(t).alias("p_min"), F.max(t).alias("p_max"))
+    )
+    window = F.make_dt_interval(F.lit(days))
+    reach = carts.select("*", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("k")).withColumn(
+        "day", F.date_add("cart_day", F.col("k"))
+    )
+    hit = (
+        F.when(F.col("p_min").isNull(), F.lit(False))
+        .when(F.col("k") == 0, F.col("p_max") >= F.col("c_min"))
+        .when(F.col("k") == days, F.col("p_min") <= F.col("c_max") + window)
+        .otherwise(F.lit(True))
+    )
+    matched = reach.join(buys, ["user_id", "product_id", "day"], "left")
+    per_unit = matched.groupBy("user_id", "user_session", "product_id").agg(
+        F.bool_or(hit).alias("_hit"), F.min("c_min").alias("_first")
+    )
+    last = events.agg(F.max(t).alias("_last"))
+    return per_unit.crossJoin(F.broadcast(last)).select(
+        "user_id",
+        "user_session",
+        "product_id",
+        F.when(F.col("_hit"), F.lit("converted")).otherwise(F.lit("lost")).alias("label"),
+        ((F.col("_first") + window) > F.col("_last")).alias("censored"),
+    )
+
+
+def cohort_summary(units: DataFrame) -> DataFrame:
+    """Cohort sizes with conversion, abandonment and removal rates."""
+    counts = units.agg(
+        F.count(F.lit(1)).alias("units"),
+        F.count_if(F.col("group_type") == "A").alias("n_a"),
+        F.count_if(F.col("group_type") == "B").alias("n_b"),
+        F.count_if(F.col("group_type") == "C").alias("n_c"),
+    )
+    return counts.select(
+        "units",
+        "n_a",
+        "n_b",
+        "n_c",
+        F.try_divide(F.col("n_a").cast("double"), "units").alias("conversion_rate"),
+        F.try_divide((F.col("n_b") + F.col("n_c")).cast("double"), "units").alias("abandonment_rate"),
+        F.try_divide(F.col("n_c").cast("double"), "units").alias("removal_rate"),
+    )
