@@ -36,9 +36,10 @@ GRAINS = {
 # NULL sorting first in each.
 FIRST_CART_FIELDS = ["event_time", "category_id", "category_code", "brand", "price"]
 
-_IS_CART = F.col("event_type") == "cart"
-_IS_PURCHASE = F.col("event_type") == "purchase"
-_IS_REMOVE = F.col("event_type") == "remove_from_cart"
+
+
+def _is(event_type: str) -> Column:
+    return F.col("event_type") == event_type
 
 
 def three_way(has_purchase: Column, has_remove: Column) -> Column:
@@ -71,21 +72,21 @@ def label_units(events: DataFrame, grain: str = "item", first_cart: str = "row")
     keys = GRAINS[grain]
     rows = _keyed_rows(events, grain)
     aggs = [
-        F.bool_or(_IS_PURCHASE).alias("_has_purchase"),
-        F.bool_or(_IS_REMOVE).alias("_has_remove"),
+        F.bool_or(_is("purchase")).alias("_has_purchase"),
+        F.bool_or(_is("remove_from_cart")).alias("_has_remove"),
     ]
     if first_cart == "row":
-        aggs.append(F.min(F.when(_IS_CART, F.struct(*FIRST_CART_FIELDS))).alias("_first"))
+        aggs.append(F.min(F.when(_is("cart"), F.struct(*FIRST_CART_FIELDS))).alias("_first"))
         present = F.col("_first").isNotNull()
         extra = [F.col("_first.event_time").alias("cart_time")] + [
             F.col(f"_first.{c}").alias(c) for c in FIRST_CART_FIELDS[1:]
         ]
     elif first_cart == "time":
-        aggs.append(F.min(F.when(_IS_CART, F.col("event_time"))).alias("cart_time"))
+        aggs.append(F.min(F.when(_is("cart"), F.col("event_time"))).alias("cart_time"))
         present = F.col("cart_time").isNotNull()
         extra = [F.col("cart_time")]
     elif first_cart == "none":
-        aggs.append(F.bool_or(_IS_CART).alias("_has_cart"))
+        aggs.append(F.bool_or(_is("cart")).alias("_has_cart"))
         present = F.col("_has_cart")
         extra = []
     else:
