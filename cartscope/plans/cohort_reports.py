@@ -3,7 +3,6 @@ purchased (A), left (B) and removed (C) cohorts."""
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +14,7 @@ from cartscope.operators.brands import with_share
 from cartscope.operators.quantiles import exact_quantiles
 from cartscope.plans.common import CLEAN_ROWS_SQL, ITEM_UNITS_SQL, load_clean, load_units, load_valid
 from cartscope.session import checkpoint_dir
+from cartscope.sources import storage
 from cartscope.sources.tables import read_cohorts, write_cohorts
 
 
@@ -150,7 +150,7 @@ FROM c GROUP BY 1, 2, 3"""
 
 
 def _output_path(spark: SparkSession, name: str) -> str:
-    return os.path.join(checkpoint_dir(spark), name, uuid.uuid4().hex)
+    return storage.join(checkpoint_dir(spark), name, uuid.uuid4().hex)
 
 
 def cohort_table_build(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

@@ -3,7 +3,6 @@ the view -> cart -> purchase funnel."""
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +12,7 @@ from cartscope.functions.columns import EVENT_TYPES, clean_brand, event_hour, sa
 from cartscope.operators.cleaning import in_period, tag_hour_ranges
 from cartscope.plans.common import CLEAN_ROWS_SQL, load_clean, raw_events
 from cartscope.session import checkpoint_dir
+from cartscope.sources import storage
 from cartscope.sources.tables import EVENT_COLUMNS, read_table, write_table
 
 FUNNEL_STAGES = ("view", "cart", "purchase")
@@ -23,7 +23,7 @@ def event_cleaning(spark: SparkSession, data_dir: str, out_path: str | None = No
     product, user or price, negative prices) and exact repeats, write the
     cleaned log as a Parquet table under ``out_path`` (by default a fresh folder
     in the shared checkpoint folder) and return it read back."""
-    path = out_path or os.path.join(checkpoint_dir(spark), "clean_events", uuid.uuid4().hex)
+    path = out_path or storage.join(checkpoint_dir(spark), "clean_events", uuid.uuid4().hex)
     write_table(load_clean(spark, data_dir), path)
     return spark.read.parquet(path).select(*EVENT_COLUMNS)
 

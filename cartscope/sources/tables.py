@@ -6,7 +6,6 @@ reordered columns still loads correctly; nothing infers types at read time.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ COHORT_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("group_type",
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside ``data_dir``."""
-    return os.path.join(data_dir, f"{name}.parquet")
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

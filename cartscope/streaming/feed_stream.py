@@ -12,13 +12,13 @@ resumes where it left off.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartscope.functions.columns import EVENT_TYPES
 from cartscope.plans.feed_jobs import write_feed_events
+from cartscope.sources import storage
 from cartscope.sources.feed import FEED_COLUMNS, LANDING_SCHEMA, first_deliveries, parse_lines, quarantine_rows
 from cartscope.sources.tables import EVENT_COLUMNS
 
@@ -39,18 +39,18 @@ def clean_feed_rows(lines: DataFrame) -> DataFrame:
 # --- versioned sink ----------------------------------------------------------
 
 
-def _versions(path: str) -> list[int]:
-    if not os.path.isdir(path):
-        return []
-    return sorted(int(n[1:]) for n in os.listdir(path) if n.startswith("v") and os.path.exists(os.path.join(path, n, "_SUCCESS")))
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed versions: folders ``v<n>`` whose write finished (``_SUCCESS``)."""
+    names = [n for n in storage.list_names(spark, path) if n.startswith("v") and n[1:].isdigit()]
+    return sorted(int(n[1:]) for n in names if storage.exists(spark, storage.join(path, n, "_SUCCESS")))
 
 
 def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The newest complete version of a versioned table (empty if none)."""
-    done = _versions(path)
+    done = _versions(spark, path)
     if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(os.path.join(path, f"v{done[-1]}"))
+    return spark.read.parquet(storage.join(path, f"v{done[-1]}"))
 
 
 def versioned_writer(path: str, schema: str, merge):
@@ -59,9 +59,9 @@ def versioned_writer(path: str, schema: str, merge):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        older = [v for v in _versions(path) if v < batch_id]
-        prev = spark.read.parquet(os.path.join(path, f"v{older[-1]}")) if older else spark.createDataFrame([], schema)
-        merge(prev, batch).write.mode("overwrite").parquet(os.path.join(path, f"v{batch_id}"))
+        older = [v for v in _versions(spark, path) if v < batch_id]
+        prev = spark.read.parquet(storage.join(path, f"v{older[-1]}")) if older else spark.createDataFrame([], schema)
+        merge(prev, batch).write.mode("overwrite").parquet(storage.join(path, f"v{batch_id}"))
 
     return write
 
@@ -81,13 +81,13 @@ def ingest_stream(spark: SparkSession, landing_dir: str, table_path: str, quaran
     (load id ``stream-<batch>``, replaced as a whole on replay) and its invalid
     lines to the quarantine table."""
 
-    seen_path = os.path.join(checkpoint, "delivered_files")
+    seen_path = storage.join(checkpoint, "delivered_files")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         load_id = f"stream-{batch_id:08d}"
-        older = [v for v in _versions(seen_path) if v < batch_id]
-        seen = spark_.read.parquet(os.path.join(seen_path, f"v{older[-1]}")) if older else None
+        older = [v for v in _versions(spark_, seen_path) if v < batch_id]
+        seen = spark_.read.parquet(storage.join(seen_path, f"v{older[-1]}")) if older else None
         fresh = first_deliveries(batch)
         if seen is not None:
             fresh = fresh.join(seen, "file_name", "left_anti")
@@ -99,7 +99,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, table_path: str, quaran
         names = batch.select("file_name").distinct()
         if seen is not None:
             names = seen.unionByName(names).distinct()
-        names.write.mode("overwrite").parquet(os.path.join(seen_path, f"v{batch_id}"))
+        names.write.mode("overwrite").parquet(storage.join(seen_path, f"v{batch_id}"))
 
     _run(line_stream(spark, landing_dir), write, checkpoint)
 
