@@ -54,18 +54,18 @@ def open_cart_audience(events: DataFrame, slots: DataFrame) -> DataFrame:
     days each slot window touches.
     """
     t = F.col("event_time")
-    cutoffs = slots.agg(F.sort_array(F.collect_set("as_of")).alias("_cut"))
     n_cut = slots.select("as_of").distinct().limit(MAX_CUTOFFS + 1).count()
     if n_cut > MAX_CUTOFFS:
         raise ValueError(f"at most {MAX_CUTOFFS} distinct cut-off times are supported")
-    cutoffs = F.broadcast(cutoffs)
+    # A bounded, sorted array of cut-offs, read by every task as one scalar.
+    cutoffs = slots.agg(F.sort_array(F.collect_set("as_of"))).scalar()
 
     moments = (
         events.where(F.col("event_type").isin("cart", "remove_from_cart", "purchase"))
         .groupBy("user_id", "product_id", "event_time")
         .agg(F.bool_and(F.col("event_type") == "cart").alias("_open"))
     )
-    placed = moments.crossJoin(cutoffs).withColumn("_idx", F.size(F.filter("_cut", lambda a: a < t)))
+    placed = moments.withColumn("_cut", cutoffs).withColumn("_idx", F.size(F.filter("_cut", lambda a: a < t)))
     placed = placed.where(F.col("_idx") < F.size("_cut"))
     latest = placed.groupBy("user_id", "product_id", "_idx").agg(
         F.max_by("_open", "event_time").alias("_open"), F.first("_cut").alias("_cut")

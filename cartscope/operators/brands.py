@@ -32,8 +32,7 @@ def with_share(counts: DataFrame, n_col: str, within: Sequence[str], share_col:
     broadcast. An empty ``within`` means one grand total.
     """
     if not within:
-        total = counts.agg(F.sum(n_col).alias("_total"))
-        return counts.crossJoin(F.broadcast(total)).withColumn(share_col, safe_ratio(n_col, "_total")).drop("_total")
+        return counts.withColumn(share_col, safe_ratio(n_col, counts.agg(F.sum(n_col)).scalar()))
     totals = counts.groupBy(*within).agg(F.sum(n_col).alias("_total"))
     totals = F.broadcast(totals) if small else totals
     return counts.join(totals, list(within), "inner").withColumn(share_col, safe_ratio(n_col, "_total")).drop("_total")
@@ -49,11 +48,10 @@ def brand_share_gap(units: DataFrame) -> DataFrame:
     """Per known brand: share of cohort A, share of cohort C, and
     ``gap_pp = 100 * (share_c - share_a)`` in percentage points."""
     per_brand = cohort_counts(known_brand_units(units), "brand")
-    totals = per_brand.agg(F.sum("n_a").alias("_ta"), F.sum("n_c").alias("_tc"))
-    joined = per_brand.crossJoin(F.broadcast(totals))
-    share_a = F.coalesce(safe_ratio("n_a", "_ta"), F.lit(0.0))
-    share_c = F.coalesce(safe_ratio("n_c", "_tc"), F.lit(0.0))
-    return joined.select(
+    totals = per_brand.agg(F.struct(F.sum("n_a").alias("ta"), F.sum("n_c").alias("tc"))).scalar()
+    share_a = F.coalesce(safe_ratio("n_a", totals["ta"]), F.lit(0.0))
+    share_c = F.coalesce(safe_ratio("n_c", totals["tc"]), F.lit(0.0))
+    return per_brand.select(
         "brand",
         share_a.alias("share_a"),
         share_c.alias("share_c"),
@@ -155,8 +153,8 @@ def brand_dominance(cells: DataFrame, buckets: int = 64) -> DataFrame:
     """
     rng = brand_risk_range(cells)
     probs = [i / buckets for i in range(1, buckets)]
-    edges = rng.agg(F.percentile_approx("high", probs, 10000).alias("_edges"))
-    with_edges = rng.crossJoin(F.broadcast(edges))
+    edges = rng.agg(F.percentile_approx("high", probs, 10000)).scalar()
+    with_edges = rng.withColumn("_edges", edges)
 
     def bucket_of(c: str):
         return F.size(F.filter(F.col("_edges"), lambda e: e < F.col(c)))
@@ -186,12 +184,12 @@ def brand_time_effects(cells: DataFrame, dayparts: Sequence[str] = ("morning", "
     ok = cells.where(F.col("daypart").isin(*dayparts) & (F.col("n_a") > 0) & (F.col("n_c") > 0))
     full = ok.groupBy("brand").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == len(dayparts)).select("brand")
     kept = ok.join(full, "brand", "left_semi").withColumn("log_ratio", F.ln(F.col("n_c") / F.col("n_a")))
-    grand = kept.agg(F.avg("log_ratio").alias("_g"))
+    grand = kept.agg(F.avg("log_ratio")).scalar()
     by_daypart = kept.groupBy("daypart").agg(F.avg("log_ratio").alias("_dm"))
     w_brand = Window.partitionBy("brand")
     out = (
         kept.withColumn("_bm", F.avg("log_ratio").over(w_brand))
-        .crossJoin(F.broadcast(grand))
+        .withColumn("_g", grand)
         .join(F.broadcast(by_daypart), "daypart")
         .withColumn("brand_effect", F.col("_bm") - F.col("_g"))
         .withColumn("daypart_effect", F.col("_dm") - F.col("_g"))

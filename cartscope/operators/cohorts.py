@@ -210,13 +210,13 @@ def label_within_days(events: DataFrame, days: int) -> DataFrame:
     per_unit = matched.groupBy("user_id", "user_session", "product_id").agg(
         F.bool_or(hit).alias("_hit"), F.min("c_min").alias("_first")
     )
-    last = events.agg(F.max(t).alias("_last"))
-    return per_unit.crossJoin(F.broadcast(last)).select(
+    last = events.agg(F.max(t)).scalar()
+    return per_unit.select(
         "user_id",
         "user_session",
         "product_id",
         F.when(F.col("_hit"), F.lit("converted")).otherwise(F.lit("lost")).alias("label"),
-        ((F.col("_first") + window) > F.col("_last")).alias("censored"),
+        ((F.col("_first") + window) > last).alias("censored"),
     )
 
 

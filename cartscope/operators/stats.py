@@ -71,26 +71,33 @@ def chi_square(rows: DataFrame, count_cols: Sequence[str], yates: bool = False)
     Rows and columns with a zero total are dropped. Returns one row with ``n``,
     the number of kept rows ``rows``, ``chi2``, ``df`` and ``p_value``;
     ``chi2`` and ``p_value`` are NULL when df is 0. With ``yates`` and df = 1
-    the continuity correction applies. The per-row work is a single pass with
-    the column totals broadcast as one row.
+    the continuity correction applies. The per-row work is a single pass that
+    reads the grand and column totals as one scalar row.
     """
     cols = list(count_cols)
     with_total = rows.withColumn("_rt", sum((F.col(c) for c in cols), F.lit(0))).where(F.col("_rt") > 0)
     totals = with_total.agg(
         F.sum("_rt").alias("_n"), F.count(F.lit(1)).alias("_r"), *[F.sum(c).alias(f"_ct_{c}") for c in cols]
     )
-    kept_cols = sum((F.when(F.col(f"_ct_{c}") > 0, 1).otherwise(0) for c in cols), F.lit(0))
-    dof = (F.col("_r") - 1) * (kept_cols - 1)
+
+    def dof(total):
+        kept_cols = sum((F.when(total(f"_ct_{c}") > 0, 1).otherwise(0) for c in cols), F.lit(0))
+        return F.when(total("_r") > 0, (total("_r") - 1) * (kept_cols - 1)).otherwise(F.lit(0))
+
+    scalar_row = totals.select(F.struct(*totals.columns)).scalar()
+
+    def tot(name):
+        return scalar_row[name]
+
     cells = []
     for c in cols:
-        e = F.col("_rt") * F.col(f"_ct_{c}") / F.col("_n")
+        e = F.col("_rt") * tot(f"_ct_{c}") / tot("_n")
         dev = F.abs(F.col(c) - e)
         if yates:
-            dev = F.when(dof == 1, dev - 0.5).otherwise(dev)
-        cells.append(F.when(F.col(f"_ct_{c}") > 0, dev * dev / e).otherwise(F.lit(0.0)))
-    contrib = with_total.crossJoin(F.broadcast(totals)).select(sum(cells, F.lit(0.0)).alias("_x"), dof.alias("_df"))
-    stat = contrib.agg(F.sum("_x").alias("_chi2"), F.max("_df").alias("_df"))
-    out = totals.crossJoin(stat).select(
+            dev = F.when(dof(tot) == 1, dev - 0.5).otherwise(dev)
+        cells.append(F.when(tot(f"_ct_{c}") > 0, dev * dev / e).otherwise(F.lit(0.0)))
+    chi2 = with_total.agg(F.sum(sum(cells, F.lit(0.0)))).scalar()
+    out = totals.withColumn("_chi2", chi2).withColumn("_df", dof(F.col)).select(
         F.col("_n").cast("bigint").alias("n"),
         F.col("_r").cast("bigint").alias("rows"),
         F.when(F.col("_df") > 0, F.col("_chi2")).alias("chi2"),

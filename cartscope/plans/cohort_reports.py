@@ -429,8 +429,8 @@ def _delay_summary(units: DataFrame, events: DataFrame, cohort: str, event_type:
         )
     )
     agg = delays.agg(F.count(F.lit(1)).alias("units"), F.avg("d").alias("mean_s"), F.max("d").alias("max_s"))
-    qs = exact_quantiles(delays, "d", [], [0.5, 0.9]).select(F.col("q_0").alias("median_s"), F.col("q_1").alias("p90_s"))
-    return agg.crossJoin(qs).select("units", "mean_s", "median_s", "p90_s", "max_s")
+    qs = exact_quantiles(delays, "d", [], [0.5, 0.9]).select(F.struct("q_0", "q_1")).scalar()
+    return agg.select("units", "mean_s", qs["q_0"].alias("median_s"), qs["q_1"].alias("p90_s"), "max_s")
 
 
 def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartscope.functions.columns import EVENT_TYPES, clean_brand, event_hour, safe_ratio
 from cartscope.operators.cleaning import in_period, tag_hour_ranges
-from cartscope.plans.common import CLEAN_ROWS_SQL, load_clean, raw_events
+from cartscope.plans.common import CLEAN_ROWS_SQL, load_clean, load_valid, raw_events
 from cartscope.session import checkpoint_dir
 from cartscope.sources import storage
 from cartscope.sources.tables import EVENT_COLUMNS, read_table, write_table
@@ -71,16 +71,25 @@ def event_sample(spark: SparkSession, data_dir: str, n: int = 10000, seed: int =
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and clean row counts, time span, and distinct users, sessions and
     products of the clean log."""
-    raw = raw_events(spark, data_dir).agg(F.count(F.lit(1)).alias("raw_rows"))
-    clean = load_clean(spark, data_dir).agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("user_session").alias("sessions"),
-        F.count_distinct("product_id").alias("products"),
+    # Each figure is its own aggregate read as a scalar: Parquet then reads
+    # only the column a figure needs, and a single distinct count combines
+    # map-side, where several distinct counts in one aggregate would copy
+    # every row once per counted column. Only the row count needs the
+    # full-row dedup; spans and distinct keys are the same on the valid rows.
+    valid = load_valid(spark, data_dir)
+
+    def scalar(df: DataFrame, value):
+        return df.agg(value).scalar()
+
+    return valid.agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")).select(
+        scalar(raw_events(spark, data_dir), F.count(F.lit(1))).alias("raw_rows"),
+        scalar(load_clean(spark, data_dir), F.count(F.lit(1))).alias("clean_rows"),
+        "first_time",
+        "last_time",
+        scalar(valid, F.count_distinct("user_id")).alias("users"),
+        scalar(valid, F.count_distinct("user_session")).alias("sessions"),
+        scalar(valid, F.count_distinct("product_id")).alias("products"),
     )
-    return raw.crossJoin(clean)
 
 
 DATASET_PROFILE_SQL = (
@@ -105,8 +114,8 @@ def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = _type_grid(spark).join(counts, "event_type", "left").select(
         "event_type", F.coalesce("events", F.lit(0)).alias("events")
     )
-    total = grid.agg(F.sum("events").alias("_t"))
-    return grid.crossJoin(F.broadcast(total)).select("event_type", "events", safe_ratio("events", "_t").alias("share"))
+    total = grid.agg(F.sum("events")).scalar()
+    return grid.select("event_type", "events", safe_ratio("events", total).alias("share"))
 
 
 EVENT_TYPE_COUNTS_SQL = (
@@ -154,32 +163,52 @@ def _stage_rows(one_row: DataFrame, levels: list[str], values: dict) -> DataFram
 
 
 def _with_rates(rows: DataFrame) -> DataFrame:
-    """Add step rate (over the previous stage) and overall rate (over view);
-    rows is at most levels x 3 stages, so it is gathered per level by a small
-    self-join on the stage number."""
-    prev = rows.select("level", (F.col("_j") + 1).alias("_j"), F.col("n").alias("_prev"))
-    first = rows.where(F.col("_j") == 0).select("level", F.col("n").alias("_view"))
-    out = rows.join(F.broadcast(prev), ["level", "_j"], "left").join(F.broadcast(first), "level")
+    """Add step rate (over the previous stage) and overall rate (over view).
+
+    ``rows`` holds at most levels x 3 stages, so a window per level reads the
+    previous and first stage; a self-join would instead re-run the whole
+    aggregation below it once per side.
+    """
+    by_stage = Window.partitionBy("level").orderBy("_j")
+    out = rows.withColumn("_prev", F.lag("n").over(by_stage)).withColumn("_view", F.first("n").over(by_stage))
     return out.withColumn("step_rate", safe_ratio("n", "_prev")).withColumn("overall_rate", safe_ratio("n", "_view"))
 
 
+def _funnel_counts(clean: DataFrame) -> DataFrame:
+    """(stage, level, n): events, distinct sessions and distinct users per stage.
+
+    Each row is keyed three ways (the event level under one constant key), so
+    a single two-step aggregation yields all nine counts; the first step
+    combines map-side, which keeps the constant event key and a hot session
+    or user from landing whole in one task. Six separate distinct counts
+    would instead copy every row seven times.
+    """
+    keys = F.array(
+        F.struct(F.lit("event").alias("level"), F.lit("").alias("key")),
+        F.struct(F.lit("session").alias("level"), F.col("user_session").alias("key")),
+        F.struct(F.lit("user").alias("level"), F.col("user_id").cast("string").alias("key")),
+    )
+    keyed = clean.where(F.col("event_type").isin(*FUNNEL_STAGES)).select(
+        F.col("event_type").alias("stage"), F.inline(keys)
+    )
+    per_key = keyed.groupBy("stage", "level", "key").agg(F.count(F.lit(1)).alias("rows"))
+    n = F.when(F.col("level") == "event", F.col("rows")).when(F.col("key").isNotNull(), F.lit(1)).otherwise(F.lit(0))
+    return per_key.groupBy("stage", "level").agg(F.sum(n).cast("bigint").alias("n"))
+
+
 def funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view, cart, purchase funnel counted by events, sessions and users
     (stages independent), with step and overall rates and the step that loses
     the largest share flagged."""
-    clean = load_clean(spark, data_dir)
-    t = F.col("event_type")
+    counts = _funnel_counts(load_clean(spark, data_dir))
     aggs = {}
     cols = []
     for stage in FUNNEL_STAGES:
-        cols += [
-            F.count_if(t == stage).alias(f"event_{stage}"),
-            F.count_distinct(F.when(t == stage, F.col("user_session"))).alias(f"session_{stage}"),
-            F.count_distinct(F.when(t == stage, F.col("user_id"))).alias(f"user_{stage}"),
-        ]
         for level in ("event", "session", "user"):
+            hit = (F.col("stage") == stage) & (F.col("level") == level)
+            cols.append(F.coalesce(F.max(F.when(hit, F.col("n"))), F.lit(0).cast("bigint")).alias(f"{level}_{stage}"))
             aggs[(level, stage)] = F.col(f"{level}_{stage}")
-    wide = clean.where(t.isin(*FUNNEL_STAGES)).agg(*cols)
+    wide = counts.agg(*cols)
     rows = _with_rates(_stage_rows(wide, ["event", "session", "user"], aggs))
     # The losing step: smaller step rate among cart and purchase, ties to cart,
     # a NULL rate never wins.
@@ -224,29 +253,26 @@ FROM r JOIN w USING (level)"""
 def nested_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and users reaching each stage having reached every earlier one
     (time order ignored), with the rate over the previous stage."""
-    clean = load_clean(spark, data_dir)
+    # Reaching a stage is an existence flag, which repeated rows cannot
+    # change, so this reads the valid rows without the full-row dedup.
     t = F.col("event_type")
-    flags = [
-        F.bool_or(t == "view").alias("_v"),
-        F.bool_or(t == "cart").alias("_c"),
-        F.bool_or(t == "purchase").alias("_p"),
-    ]
-    counts = []
-    for level, keys, rows in (
-        ("session", ["user_id", "user_session"], clean.where(F.col("user_session").isNotNull())),
-        ("user", ["user_id"], clean),
-    ):
-        per = rows.groupBy(*keys).agg(*flags)
-        counts.append(
-            per.agg(
-                F.count_if("_v").alias(f"{level}_view"),
-                F.count_if(F.col("_v") & F.col("_c")).alias(f"{level}_cart"),
-                F.count_if(F.col("_v") & F.col("_c") & F.col("_p")).alias(f"{level}_purchase"),
-            )
-        )
-    wide = counts[0].crossJoin(counts[1])
+    per_session = load_valid(spark, data_dir).groupBy("user_id", "user_session").agg(
+        F.bool_or(t == "view").alias("_v"), F.bool_or(t == "cart").alias("_c"), F.bool_or(t == "purchase").alias("_p")
+    )
+    # A user's flags roll up from their sessions (a missing session included).
+    per_user = per_session.groupBy("user_id").agg(
+        F.bool_or("_v").alias("_v"), F.bool_or("_c").alias("_c"), F.bool_or("_p").alias("_p")
+    )
     values = {(lv, st): F.col(f"{lv}_{st}") for lv in ("session", "user") for st in FUNNEL_STAGES}
-    rows = _with_rates(_stage_rows(wide, ["session", "user"], values))
+    parts = []
+    for level, per in (("session", per_session.where(F.col("user_session").isNotNull())), ("user", per_user)):
+        wide = per.agg(
+            F.count_if("_v").alias(f"{level}_view"),
+            F.count_if(F.col("_v") & F.col("_c")).alias(f"{level}_cart"),
+            F.count_if(F.col("_v") & F.col("_c") & F.col("_p")).alias(f"{level}_purchase"),
+        )
+        parts.append(_stage_rows(wide, [level], values))
+    rows = _with_rates(parts[0].unionByName(parts[1]))
     rate = F.when(F.col("stage") == "view", F.lit(None).cast("double")).otherwise(F.col("step_rate"))
     return rows.select("level", "stage", "n", rate.alias("rate"))
 

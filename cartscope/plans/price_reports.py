@@ -203,10 +203,9 @@ def price_distribution_overlap(
     units = load_units(spark, data_dir).withColumn("band", price_band("price", edges)).where(F.col("band").isNotNull())
     is_a = F.col("group_type") == "A"
     per_band = units.groupBy("band").agg(F.count_if(is_a).alias("a"), F.count_if(~is_a).alias("l"))
-    totals = per_band.agg(F.sum("a").alias("n_a"), F.sum("l").alias("n_lost"))
-    joined = per_band.crossJoin(F.broadcast(totals))
-    mins = joined.agg(F.sum(F.least(safe_ratio("a", "n_a"), safe_ratio("l", "n_lost"))).alias("_o"))
-    out = totals.crossJoin(mins)
+    totals = per_band.agg(F.struct(F.sum("a").alias("n_a"), F.sum("l").alias("n_lost"))).scalar()
+    overlap = per_band.agg(F.sum(F.least(safe_ratio("a", totals["n_a"]), safe_ratio("l", totals["n_lost"])))).scalar()
+    out = per_band.agg(F.sum("a").alias("n_a"), F.sum("l").alias("n_lost")).withColumn("_o", overlap)
     valid = (F.col("n_a") > 0) & (F.col("n_lost") > 0)
     return out.select(
         F.coalesce("n_a", F.lit(0)).cast("bigint").alias("n_a"),

@@ -168,9 +168,9 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str, share: float = 0.0
 
     Counts are exact: a hash aggregation with map-side combining sends at most
     one partial count per product per task through the shuffle, so even the
-    hottest product costs one row per task, and the total is a one-row
-    aggregate broadcast back for the threshold."""
+    hottest product costs one row per task, and the total is a scalar
+    subquery summed from those counts."""
     carts = load_clean(spark, data_dir).where(F.col("event_type") == "cart")
     per = carts.groupBy("product_id").agg(F.count(F.lit(1)).alias("carts"))
-    total = carts.agg(F.count(F.lit(1)).alias("_n"))
-    return per.crossJoin(F.broadcast(total)).where(F.col("carts") >= F.lit(share) * F.col("_n")).select("product_id", "carts")
+    total = per.agg(F.sum("carts")).scalar()
+    return per.where(F.col("carts") >= F.lit(share) * total).select("product_id", "carts")
