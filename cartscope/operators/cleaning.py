@@ -64,12 +64,14 @@ def in_hours(events: DataFrame, first: int, last: int, ts: str = "event_time") -
 def range_hours(ranges: DataFrame) -> DataFrame:
     """Expand named hour ranges (range_name, range_set, first_hour, last_hour)
     into one row per (range, hour) it covers, so that later joins on the hour
-    are equi-joins rather than range conditions."""
+    are equi-joins rather than range conditions. A range listed twice still
+    covers each hour once."""
     hours = F.sequence(F.lit(0), F.lit(23))
     return (
         ranges.select("range_name", "range_set", "first_hour", "last_hour", F.explode(hours).alias("hour"))
         .where(in_hour_range("hour", F.col("first_hour"), F.col("last_hour")))
         .select("range_name", "range_set", "hour")
+        .distinct()
     )
 
 

@@ -4,6 +4,7 @@ the view -> cart -> purchase funnel."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -162,20 +163,21 @@ def _stage_rows(one_row: DataFrame, levels: list[str], values: dict) -> DataFram
     return one_row.select(F.inline(F.array(*items)))
 
 
-def _with_rates(rows: DataFrame) -> DataFrame:
+def _with_rates(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add step rate (over the previous stage) and overall rate (over view).
 
-    ``rows`` holds at most levels x 3 stages, so a window per level reads the
-    previous and first stage; a self-join would instead re-run the whole
-    aggregation below it once per side.
+    ``rows`` holds levels x 3 stages per ``by`` group, so a window per group
+    and level reads the previous and first stage; a self-join would instead
+    re-run the whole aggregation below it once per side.
     """
-    by_stage = Window.partitionBy("level").orderBy("_j")
+    by_stage = Window.partitionBy(*by, "level").orderBy("_j")
     out = rows.withColumn("_prev", F.lag("n").over(by_stage)).withColumn("_view", F.first("n").over(by_stage))
     return out.withColumn("step_rate", safe_ratio("n", "_prev")).withColumn("overall_rate", safe_ratio("n", "_view"))
 
 
-def _funnel_counts(clean: DataFrame) -> DataFrame:
-    """(stage, level, n): events, distinct sessions and distinct users per stage.
+def _funnel_counts(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(*by, stage, level, n): events, distinct sessions and distinct users per
+    stage, within each ``by`` group.
 
     Each row is keyed three ways (the event level under one constant key), so
     a single two-step aggregation yields all nine counts; the first step
@@ -189,11 +191,28 @@ def _funnel_counts(clean: DataFrame) -> DataFrame:
         F.struct(F.lit("user").alias("level"), F.col("user_id").cast("string").alias("key")),
     )
     keyed = clean.where(F.col("event_type").isin(*FUNNEL_STAGES)).select(
-        F.col("event_type").alias("stage"), F.inline(keys)
+        *by, F.col("event_type").alias("stage"), F.inline(keys)
     )
-    per_key = keyed.groupBy("stage", "level", "key").agg(F.count(F.lit(1)).alias("rows"))
+    per_key = keyed.groupBy(*by, "stage", "level", "key").agg(F.count(F.lit(1)).alias("rows"))
     n = F.when(F.col("level") == "event", F.col("rows")).when(F.col("key").isNotNull(), F.lit(1)).otherwise(F.lit(0))
-    return per_key.groupBy("stage", "level").agg(F.sum(n).cast("bigint").alias("n"))
+    return per_key.groupBy(*by, "stage", "level").agg(F.sum(n).cast("bigint").alias("n"))
+
+
+def _flag_biggest_drop(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Blank the view stage's step rate and flag the stage that loses the
+    largest share: the smaller step rate of cart and purchase, ties to cart;
+    a NULL rate never wins."""
+    step = F.col("step_rate")
+    group = Window.partitionBy(*by, "level")
+    cart_rate = F.max(F.when(F.col("stage") == "cart", step)).over(group)
+    buy_rate = F.max(F.when(F.col("stage") == "purchase", step)).over(group)
+    cart_wins = cart_rate.isNotNull() & (buy_rate.isNull() | (cart_rate <= buy_rate))
+    buy_wins = buy_rate.isNotNull() & (cart_rate.isNull() | (buy_rate < cart_rate))
+    flag = (
+        F.when(F.col("stage") == "cart", cart_wins).when(F.col("stage") == "purchase", buy_wins).otherwise(F.lit(False))
+    )
+    step_rate = F.when(F.col("stage") == "view", F.lit(None).cast("double")).otherwise(step)
+    return rows.select(*by, "level", "stage", "n", step_rate.alias("step_rate"), "overall_rate", flag.alias("biggest_drop"))
 
 
 def funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,23 +228,7 @@ def funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
             cols.append(F.coalesce(F.max(F.when(hit, F.col("n"))), F.lit(0).cast("bigint")).alias(f"{level}_{stage}"))
             aggs[(level, stage)] = F.col(f"{level}_{stage}")
     wide = counts.agg(*cols)
-    rows = _with_rates(_stage_rows(wide, ["event", "session", "user"], aggs))
-    # The losing step: smaller step rate among cart and purchase, ties to cart,
-    # a NULL rate never wins.
-    step = F.col("step_rate")
-    cart_rate = F.max(F.when(F.col("stage") == "cart", step)).over(_level_window())
-    buy_rate = F.max(F.when(F.col("stage") == "purchase", step)).over(_level_window())
-    cart_wins = cart_rate.isNotNull() & (buy_rate.isNull() | (cart_rate <= buy_rate))
-    buy_wins = buy_rate.isNotNull() & (cart_rate.isNull() | (buy_rate < cart_rate))
-    flag = (
-        F.when(F.col("stage") == "cart", cart_wins).when(F.col("stage") == "purchase", buy_wins).otherwise(F.lit(False))
-    )
-    step_rate = F.when(F.col("stage") == "view", F.lit(None).cast("double")).otherwise(step)
-    return rows.select("level", "stage", "n", step_rate.alias("step_rate"), "overall_rate", flag.alias("biggest_drop"))
-
-
-def _level_window():
-    return Window.partitionBy("level")
+    return _flag_biggest_drop(_with_rates(_stage_rows(wide, ["event", "session", "user"], aggs)))
 
 
 FUNNEL_REPORT_SQL = (
@@ -250,6 +253,65 @@ FROM r JOIN w USING (level)"""
 )
 
 
+def funnel_dropoff_by_daypart(spark: SparkSession, data_dir: str, range_set: str = "daypart") -> DataFrame:
+    """The view, cart, purchase funnel within each named hour range of
+    ``range_set`` (by default the morning and evening dayparts): events,
+    distinct sessions and distinct users per stage among the clean rows whose
+    hour falls in the range, with step and overall rates and the losing step
+    flagged, so the two dayparts' drop-offs can be compared stage by stage.
+
+    Every range of the set is listed with all three stages and levels (zero
+    when it has no rows). Rows are tagged with their range by a broadcast
+    equi-join on the hour, so tagging adds no shuffle; a session spanning two
+    ranges counts once in each.
+    """
+    ranges = read_table(spark, data_dir, "hour_ranges").where(F.col("range_set") == range_set)
+    tagged = tag_hour_ranges(load_clean(spark, data_dir), ranges).withColumnRenamed("range_name", "daypart")
+    counts = _funnel_counts(tagged, ["daypart"])
+    cells = F.array(
+        *[
+            F.struct(F.lit(level).alias("level"), F.lit(stage).alias("stage"), F.lit(j).alias("_j"))
+            for level in ("event", "session", "user")
+            for j, stage in enumerate(FUNNEL_STAGES)
+        ]
+    )
+    grid = ranges.select(F.col("range_name").alias("daypart")).distinct().select("daypart", F.inline(cells))
+    rows = grid.join(counts, ["daypart", "level", "stage"], "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
+    return _flag_biggest_drop(_with_rates(rows, ["daypart"]), ["daypart"])
+
+
+# DuckDB: the funnel per daypart; distinct counts written out per stage.
+FUNNEL_DROPOFF_BY_DAYPART_SQL = (
+    "WITH "
+    + CLEAN_ROWS_SQL
+    + """,
+d AS (SELECT DISTINCT range_name AS daypart, first_hour, last_hour FROM hour_ranges WHERE range_set = 'daypart'),
+t AS (SELECT d.daypart, c.* FROM clean c JOIN d
+      ON (CASE WHEN d.first_hour <= d.last_hour THEN hour(c.event_time) BETWEEN d.first_hour AND d.last_hour
+               ELSE hour(c.event_time) >= d.first_hour OR hour(c.event_time) <= d.last_hour END)
+      WHERE c.event_type IN ('view', 'cart', 'purchase')),
+s AS (SELECT * FROM (VALUES ('view', 0), ('cart', 1), ('purchase', 2)) v(stage, j)),
+l AS (SELECT * FROM (VALUES ('event'), ('session'), ('user')) v(level)),
+g AS (SELECT DISTINCT daypart, level, stage, j FROM d, l, s),
+c AS (SELECT daypart, event_type AS stage, count(*) AS e, count(DISTINCT user_session) AS ss,
+             count(DISTINCT user_id) AS u FROM t GROUP BY 1, 2),
+n AS (SELECT g.daypart, g.level, g.stage, g.j,
+             coalesce(CASE g.level WHEN 'event' THEN c.e WHEN 'session' THEN c.ss ELSE c.u END, 0) AS n
+      FROM g LEFT JOIN c ON g.daypart = c.daypart AND g.stage = c.stage),
+r AS (SELECT daypart, level, stage, j, n,
+             CASE WHEN j = 0 THEN NULL
+                  ELSE n / nullif(lag(n) OVER (PARTITION BY daypart, level ORDER BY j), 0)::DOUBLE END AS step_rate,
+             n / nullif(first_value(n) OVER (PARTITION BY daypart, level ORDER BY j), 0)::DOUBLE AS overall_rate FROM n),
+w AS (SELECT daypart, level, max(step_rate) FILTER (WHERE stage = 'cart') AS cr,
+             max(step_rate) FILTER (WHERE stage = 'purchase') AS pr FROM r GROUP BY 1, 2)
+SELECT daypart, level, stage, CAST(n AS BIGINT) AS n, step_rate, overall_rate,
+       CASE WHEN stage = 'cart' THEN coalesce(cr IS NOT NULL AND (pr IS NULL OR cr <= pr), false)
+            WHEN stage = 'purchase' THEN coalesce(pr IS NOT NULL AND (cr IS NULL OR pr < cr), false)
+            ELSE false END AS biggest_drop
+FROM r JOIN w USING (daypart, level)"""
+)
+
+
 def nested_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and users reaching each stage having reached every earlier one
     (time order ignored), with the rate over the previous stage."""
