@@ -194,6 +194,64 @@ SELECT brand, group_type, band, CAST(coalesce(n, 0) AS BIGINT) AS n FROM grid LE
 )
 
 
+def brand_price_histogram_by_category(
+    spark: SparkSession, data_dir: str, edges: Sequence[float] = DEFAULT_PRICE_EDGES
+) -> DataFrame:
+    """Price histogram of carted items per brand and category within each
+    cohort, with each band's share of that cohort's items in the brand and
+    category, to see which of a brand's categories and price ranges drive its
+    losses. Every (brand, category) with an item gets all cohort and band
+    cells, empty ones as 0; a missing category is its own value.
+
+    One aggregation per (brand, category) counts all cohort x band cells as
+    conditional counts, and the row is then unfolded into cells: no grid
+    join, and a NULL category needs no null-safe matching.
+    """
+    units = load_units(spark, data_dir).withColumn("band", price_band("price", edges))
+    n_bands = len(edges) - 1
+    cohorts = ("A", "B", "C")
+    per = units.groupBy("brand", "category_id").agg(
+        *[
+            F.count_if((F.col("group_type") == g) & (F.col("band") == b)).alias(f"_{g}{b}")
+            for g in cohorts
+            for b in range(n_bands)
+        ]
+    )
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(g).alias("group_type"),
+                F.lit(b).alias("band"),
+                F.col(f"_{g}{b}").alias("n"),
+                sum((F.col(f"_{g}{k}") for k in range(n_bands)), F.lit(0)).alias("_t"),
+            )
+            for g in cohorts
+            for b in range(n_bands)
+        ]
+    )
+    return per.select("brand", "category_id", F.inline(cells)).select(
+        "brand", "category_id", "group_type", "band", "n", safe_ratio("n", "_t").alias("share")
+    )
+
+
+BRAND_PRICE_HISTOGRAM_BY_CATEGORY_SQL = (
+    "WITH "
+    + ITEM_UNITS_SQL
+    + f""",
+b AS (SELECT brand, category_id, group_type, {_band_sql('price')} AS band FROM units),
+g AS (SELECT DISTINCT brand, category_id FROM units),
+grid AS (SELECT brand, category_id, gt.group_type, CAST(r.range AS INTEGER) AS band FROM g,
+         (VALUES ('A'), ('B'), ('C')) gt(group_type), range({len(DEFAULT_PRICE_EDGES) - 1}) r),
+c AS (SELECT brand, category_id, group_type, band, count(*) AS n FROM b WHERE band IS NOT NULL GROUP BY 1, 2, 3, 4),
+j AS (SELECT grid.brand, grid.category_id, grid.group_type, grid.band, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+      FROM grid LEFT JOIN c ON grid.brand IS NOT DISTINCT FROM c.brand
+                            AND grid.category_id IS NOT DISTINCT FROM c.category_id
+                            AND grid.group_type = c.group_type AND grid.band = c.band)
+SELECT brand, category_id, group_type, band, n,
+       n / nullif(sum(n) OVER (PARTITION BY brand, category_id, group_type), 0)::DOUBLE AS share FROM j"""
+)
+
+
 def price_distribution_overlap(
     spark: SparkSession, data_dir: str, edges: Sequence[float] = DEFAULT_PRICE_EDGES
 ) -> DataFrame:

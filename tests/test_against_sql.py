@@ -71,6 +71,7 @@ CASES = [
     (shopper_reports, "brand_detail_extract", "BRAND_DETAIL_EXTRACT_SQL"),
     (shopper_reports, "open_cart_audience", "OPEN_CART_AUDIENCE_SQL"),
     (event_reports, "funnel_dropoff_by_daypart", "FUNNEL_DROPOFF_BY_DAYPART_SQL"),
+    (price_reports, "brand_price_histogram_by_category", "BRAND_PRICE_HISTOGRAM_BY_CATEGORY_SQL"),
 ]
 
 
