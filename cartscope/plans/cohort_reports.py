@@ -15,7 +15,7 @@ from cartscope.operators.quantiles import exact_quantiles
 from cartscope.plans.common import CLEAN_ROWS_SQL, ITEM_UNITS_SQL, load_clean, load_units, load_valid
 from cartscope.session import checkpoint_dir
 from cartscope.sources import storage
-from cartscope.sources.tables import read_cohorts, write_cohorts
+from cartscope.sources.tables import COHORT_SCHEMA, read_cohorts, write_cohorts, write_table
 
 
 def converted_carts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,6 +172,45 @@ FROM units"""
 )
 
 
+def cohort_table_build_by_date(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Build the cohort table like :func:`cohort_table_build`, but save it
+    partitioned by ``cart_date`` (the date of each item's earliest cart), so
+    drill-downs into a day or a range of days read only those folders.
+
+    Rows are spread over writers with a rebalance on the date: adaptive
+    execution splits a date that holds many rows into several files and packs
+    quiet dates together, instead of one task per date or every task writing
+    a small file into every date. Returns the table read back, with the
+    partition column.
+    """
+    path = out_path or _output_path(spark, "cohort_table_by_date")
+    units = ops.cohort_table(load_clean(spark, data_dir)).select(*[f.name for f in COHORT_SCHEMA.fields])
+    dated = units.withColumn("cart_date", F.to_date("event_time")).hint("rebalance", "cart_date")
+    write_table(dated, path, partition_by=["cart_date"])
+    return read_cohorts_by_date(spark, path)
+
+
+def read_cohorts_by_date(spark: SparkSession, path: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Read a date-partitioned cohort table, optionally only the cart dates in
+    ``[start, end]`` (inclusive ISO dates); the date filter prunes folders."""
+    table = spark.read.parquet(path)
+    if start is not None:
+        table = table.where(F.col("cart_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        table = table.where(F.col("cart_date") <= F.lit(end).cast("date"))
+    return table.select(*[f.name for f in COHORT_SCHEMA.fields], "cart_date")
+
+
+COHORT_TABLE_BUILD_BY_DATE_SQL = (
+    "WITH "
+    + ITEM_UNITS_SQL
+    + """
+SELECT cart_time AS event_time, 'cart' AS event_type, product_id, category_id, category_code, brand,
+       price, user_id, user_session, group_type, CAST(cart_time AS DATE) AS cart_date
+FROM units"""
+)
+
+
 def user_cart_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shopper: carted items bought, left and removed, carting sessions, and
     the first and last cart time (carts without a session count for times)."""

@@ -72,6 +72,7 @@ CASES = [
     (shopper_reports, "open_cart_audience", "OPEN_CART_AUDIENCE_SQL"),
     (event_reports, "funnel_dropoff_by_daypart", "FUNNEL_DROPOFF_BY_DAYPART_SQL"),
     (price_reports, "brand_price_histogram_by_category", "BRAND_PRICE_HISTOGRAM_BY_CATEGORY_SQL"),
+    (cohort_reports, "cohort_table_build_by_date", "COHORT_TABLE_BUILD_BY_DATE_SQL"),
 ]
 
 

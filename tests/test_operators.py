@@ -323,3 +323,19 @@ def test_storage_helpers_round_trip(spark, tmp_path):
     assert storage.read_text(spark, storage.join(root, "2.json")) == "first\nsecond"
     assert storage.exists(spark, storage.join(root, "1.json"))
     assert not storage.exists(spark, storage.join(root, "3.json"))
+
+
+def test_cohort_table_by_date_prunes_partitions(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cartscope.plans.cohort_reports import cohort_table_build_by_date, read_cohorts_by_date
+
+    path = str(tmp_path / "by_date")
+    whole = cohort_table_build_by_date(spark, sf_small, path)
+    day = whole.agg(F.min("cart_date")).first()[0].isoformat()
+    one_day = read_cohorts_by_date(spark, path, day, day)
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    pruning = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "cart_date" in pruning
+    assert one_day.count() == whole.where(F.col("cart_date") == F.lit(day).cast("date")).count()
+    assert whole.where(F.to_date("event_time") != F.col("cart_date")).count() == 0
