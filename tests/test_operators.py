@@ -199,6 +199,22 @@ def test_exact_quantiles_brute_force(spark):
         assert got[g].n == len(xs)
 
 
+def test_exact_quantiles_narrowing_round_brute_force(spark):
+    rng = random.Random(11)
+    rows = [("smooth", rng.random() * 1000.0) for _ in range(6000)]
+    rows += [("ties", float(rng.randint(0, 9))) for _ in range(6000)]
+    rows += [("small", float(v)) for v in (5, 1, 4)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.1, 0.5, 0.75, 0.999, 1.0]
+    # A coarse first sketch and a zero threshold force every bracket through the second round.
+    got = {r.g: r for r in exact_quantiles(df, "x", ["g"], probs, accuracy=40, refine_above=0).collect()}
+    for g in ("smooth", "ties", "small"):
+        xs = np.array(sorted(x for k, x in rows if k == g))
+        for i, p in enumerate(probs):
+            assert abs(got[g][f"q_{i}"] - float(np.quantile(xs, p))) < 1e-9, (g, p)
+        assert got[g].n == len(xs)
+
+
 def test_price_band_edges(spark):
     df = spark.createDataFrame([(x,) for x in [-1.0, 0.0, 9.99, 10.0, 29.99, 30.0, 30.01]], "p double")
     got = [r.b for r in df.select(price_band("p", [0, 10, 20, 30]).alias("b")).collect()]
