@@ -54,9 +54,6 @@ def exact_quantiles(
     ``probs`` (NULL for an empty group). NULL values are ignored.
     """
     groups = list(groups)
-    if not groups:
-        out = exact_quantiles(df.withColumn("_all", F.lit(0)), value, ["_all"], probs, accuracy, refine_above)
-        return out.drop("_all")
     probs = [float(p) for p in probs]
     delta = 4.0 / accuracy
     br_probs = []
@@ -87,8 +84,8 @@ def exact_quantiles(
             F.count_if(F.col("_x") < F.col(f"_a{i}")).alias(f"_below{i}"),
             F.count_if((F.col("_x") >= F.col(f"_a{i}")) & (F.col("_x") <= F.col(f"_b{i}"))).alias(f"_in{i}"),
         ]
-    counted = x.join(F.broadcast(stats), groups).groupBy(*groups).agg(*checks)
-    stats = stats.join(counted, groups)
+    counted = _attach(x, stats, groups).groupBy(*groups).agg(*checks)
+    stats = _attach(stats, counted, groups)
     for i in range(len(probs)):
         ok = (F.col(f"_below{i}") <= F.col(f"_lo{i}")) & (F.col(f"_below{i}") + F.col(f"_in{i}") > F.col(f"_hi{i}"))
         stats = stats.withColumn(f"_ok{i}", ok)
@@ -107,7 +104,7 @@ def exact_quantiles(
         keep = inside | ~F.col(f"_ok{i}")
         offset = F.when(F.col(f"_ok{i}"), F.col(f"_below{i}")).otherwise(F.lit(0))
         picks.append(
-            x.join(F.broadcast(stats), groups)
+            _attach(x, stats, groups)
             .where(keep)
             .select(
                 *groups,
@@ -135,9 +132,22 @@ def exact_quantiles(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q_{i}") for i in range(len(probs))]
     )
     sizes = stats.select(*groups, "n")
+    if not groups:
+        return _attach(sizes, wide, groups)
     return sizes.join(wide, groups, "left")
 
 
+def _attach(rows: DataFrame, per_group: DataFrame, groups: list[str]) -> DataFrame:
+    """Add the columns of the small per-group table to ``rows``: a broadcast
+    equi-join on the group keys, or, with no groups, the table's single row
+    read as a scalar subquery (NULLs when it is empty)."""
+    if groups:
+        return rows.join(F.broadcast(per_group), groups)
+    extra = [c for c in per_group.columns if c not in rows.columns]
+    row = per_group.select(F.struct(*extra).alias("_row")).scalar()
+    return rows.select("*", *[row[c].alias(c) for c in extra])
+
+
 def _save(stats: DataFrame) -> DataFrame:
     """Checkpoint the per-group table into the shared checkpoint folder."""
     checkpoint_dir(stats.sparkSession)
@@ -163,10 +173,10 @@ def _narrow_brackets(x: DataFrame, stats: DataFrame, groups: list[str], k: int,
     def inside(i: int):
         return (F.col("_x") >= F.col(f"_a{i}")) & (F.col("_x") <= F.col(f"_b{i}"))
 
-    sketches = x.join(F.broadcast(stats), groups).groupBy(*groups).agg(
+    sketches = _attach(x, stats, groups).groupBy(*groups).agg(
         *[F.percentile_approx(F.when(refine(i) & inside(i), F.col("_x")), grid, accuracy).alias(f"_g{i}") for i in range(k)]
     )
-    stats = stats.join(sketches, groups)
+    stats = _attach(stats, sketches, groups)
     for i in range(k):
         n_in = F.col(f"_in{i}").cast("double")
         ka = F.floor(((F.col(f"_lo{i}") - F.col(f"_below{i}")) / n_in - err) * m).cast("int")
@@ -181,8 +191,8 @@ def _narrow_brackets(x: DataFrame, stats: DataFrame, groups: list[str], k: int,
             F.count_if(in_old & (F.col("_x") < F.col(f"_a2{i}"))).alias(f"_below2{i}"),
             F.count_if(in_old & (F.col("_x") >= F.col(f"_a2{i}")) & (F.col("_x") <= F.col(f"_b2{i}"))).alias(f"_in2{i}"),
         ]
-    counted = x.join(F.broadcast(stats), groups).groupBy(*groups).agg(*checks)
-    stats = stats.join(counted, groups)
+    counted = _attach(x, stats, groups).groupBy(*groups).agg(*checks)
+    stats = _attach(stats, counted, groups)
     for i in range(k):
         below = F.col(f"_below{i}") + F.col(f"_below2{i}")
         ok2 = refine(i) & (below <= F.col(f"_lo{i}")) & (below + F.col(f"_in2{i}") > F.col(f"_hi{i}"))

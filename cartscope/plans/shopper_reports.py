@@ -87,8 +87,8 @@ REPRESENTATIVE_DETAIL_SPARK_SQL = """
 WITH kb AS (SELECT *, nullif(trim(raw_brand), '') AS kbrand FROM cohort_units),
 per AS (SELECT kbrand AS brand, count_if(group_type = 'A') AS n_a, count_if(group_type = 'C') AS n_c
         FROM kb WHERE kbrand IS NOT NULL GROUP BY kbrand),
-tot AS (SELECT sum(n_a) AS ta, sum(n_c) AS tc FROM per),
-gap AS (SELECT brand, coalesce(try_divide(n_c, tc), 0) - coalesce(try_divide(n_a, ta), 0) AS g FROM per CROSS JOIN tot),
+gap AS (SELECT brand, coalesce(try_divide(n_c, (SELECT sum(n_c) FROM per)), 0)
+                     - coalesce(try_divide(n_a, (SELECT sum(n_a) FROM per)), 0) AS g FROM per),
 roles AS (SELECT brand, 'loss' AS role FROM (SELECT brand FROM gap ORDER BY g DESC, brand LIMIT 1)
           UNION ALL
           SELECT brand, 'purchase' AS role FROM (SELECT brand FROM gap ORDER BY g ASC, brand LIMIT 1))
