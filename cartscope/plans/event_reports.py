@@ -73,23 +73,27 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and clean row counts, time span, and distinct users, sessions and
     products of the clean log."""
     # Each figure is its own aggregate read as a scalar: Parquet then reads
-    # only the column a figure needs, and a single distinct count combines
-    # map-side, where several distinct counts in one aggregate would copy
-    # every row once per counted column. Only the row count needs the
-    # full-row dedup; spans and distinct keys are the same on the valid rows.
+    # only the column a figure needs, and each distinct count is a distinct
+    # (combined map-side) followed by a count, where several distinct counts
+    # in one aggregate would copy every row once per counted column. Only the
+    # row count needs the full-row dedup; spans and distinct keys are the same
+    # on the valid rows.
     valid = load_valid(spark, data_dir)
 
     def scalar(df: DataFrame, value):
         return df.agg(value).scalar()
 
+    def distinct_count(name: str):
+        return scalar(valid.where(F.col(name).isNotNull()).select(name).distinct(), F.count(F.lit(1)))
+
     return valid.agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")).select(
         scalar(raw_events(spark, data_dir), F.count(F.lit(1))).alias("raw_rows"),
         scalar(load_clean(spark, data_dir), F.count(F.lit(1))).alias("clean_rows"),
         "first_time",
         "last_time",
-        scalar(valid, F.count_distinct("user_id")).alias("users"),
-        scalar(valid, F.count_distinct("user_session")).alias("sessions"),
-        scalar(valid, F.count_distinct("product_id")).alias("products"),
+        distinct_count("user_id").alias("users"),
+        distinct_count("user_session").alias("sessions"),
+        distinct_count("product_id").alias("products"),
     )
 
 

@@ -1,5 +1,5 @@
-"""Plan shape checks: no job pairs every row with every row, and the funnel
-counts its distinct keys without copying rows per counted column."""
+"""Plan shape checks: no job pairs every row with every row, and the funnels
+and the profile count distinct keys without copying rows per counted column."""
 
 import inspect
 
@@ -38,5 +38,5 @@ def test_no_pairing_of_all_rows(spark, sf_small, module, job):
 
 
 def test_funnel_counts_without_expand(spark, sf_small):
-    for job in (event_reports.funnel_report, event_reports.funnel_dropoff_by_daypart):
+    for job in (event_reports.funnel_report, event_reports.funnel_dropoff_by_daypart, event_reports.dataset_profile):
         assert "Expand" not in physical_plan(job(spark, sf_small)), job.__name__
