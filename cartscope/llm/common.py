@@ -2,27 +2,49 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+import cartscope
 from cartscope.session import checkpoint_dir
 from cartscope.sources.storage import join as join_path
 
 # White space as the text contracts define it: space and the controls from tab to carriage return.
 ASCII_SPACE = r"[\x20\x09-\x0D]+"
 
+_SHARED: set[str] = set()  # applications whose executors have the package
+
 
 def whole_text(column: str = "text") -> Column:
     """The text column as a string; a missing text counts as an empty one."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def share_code(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that it need not be installed there."""
+    app = spark.sparkContext.applicationId
+    if app not in _SHARED:
+        package = Path(cartscope.__file__).parent
+        archive = shutil.make_archive(tempfile.mkdtemp(prefix="code-") + "/" + package.name, "zip", package.parent, package.name)
+        spark.sparkContext.addPyFile(archive)
+        _SHARED.add(app)
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow`` with this package at hand in the tasks."""
+    share_code(df.sparkSession)
+    return df.mapInArrow(run, schema)
+
+
 def map_columns(df: DataFrame, start: Callable[[], Callable], schema: str) -> DataFrame:
     """Run Python over the columns of ``df``, batch by batch inside Spark tasks.
 
@@ -38,7 +60,7 @@ def map_columns(df: DataFrame, start: Callable[[], Callable], schema: str) -> Da
             columns = work(*[column.to_pylist() for column in batch.columns])
             yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, out, strict=True)], schema=out)
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

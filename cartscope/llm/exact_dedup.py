@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartscope.llm.common import ASCII_SPACE, whole_text, without_rows, written
+from cartscope.llm.common import ASCII_SPACE, map_batches, whole_text, without_rows, written
 from cartscope.sources.tables import read_table
 
 FAN_IN = 8
@@ -50,7 +50,7 @@ def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _merged(rows: DataFrame) -> DataFrame:
     order = ["run", "digest", "sha", F.col("keep_id").asc_nulls_last()]
-    return rows.sortWithinPartitions(*order).mapInArrow(merge_sorted, RUN_SCHEMA)
+    return map_batches(rows.sortWithinPartitions(*order), merge_sorted, RUN_SCHEMA)
 
 
 def digests(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

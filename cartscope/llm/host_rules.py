@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartscope.llm.common import map_columns, whole_text, written
+from cartscope.llm.common import map_columns, share_code, whole_text, written
 from cartscope.sources.tables import read_table
 
 MIN_WORDS = 10
@@ -132,6 +132,7 @@ def passing_documents(
     """
     verdicts = host_verdicts(_counted(docs, id_column, text_column, host_column), max_failure)
     rejected = written(verdicts.where("host_rejected").select(F.col("host").alias("__host")), "rejected-hosts")
+    share_code(docs.sparkSession)
     passing = docs.where(~fails_rules(whole_text(text_column)))
     return passing.join(rejected, passing[host_column].cast("string") == rejected["__host"], "left_anti")
 

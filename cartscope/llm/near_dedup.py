@@ -15,13 +15,14 @@ the connected components of the links.
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartscope.llm.common import map_columns, whole_text, without_rows, written
+from cartscope.llm.common import map_batches, map_columns, whole_text, without_rows, written
 from cartscope.sources.tables import read_table
 
 WIDTH = 5  # words in a shingle
@@ -37,33 +38,51 @@ _SAMPLE_MIX = _MIX.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2)
 # Random variables of the sampling, looked up by 16 bits of a shingle's hash: Gamma(2, 1) and the logarithm of another.
 _GAMMA = _MIX.gamma(2.0, 1.0, 1 << 16).astype(np.float32)
 _LOG_GAMMA = np.log(_MIX.gamma(2.0, 1.0, 1 << 16)).astype(np.float32)
+# A random value for each byte, and which bytes belong to words (all but ASCII white space).
+_BYTES = _MIX.integers(0, 1 << 63, 256, np.uint64)
+_IN_WORD = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
 BLOCK = 1024  # shingles sampled at a time
 
 
-class WordHashes(dict):
-    """64-bit hash of each word seen, forgotten when there are too many."""
+@lru_cache(maxsize=2)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64."""
+    base = 0x9E3779B97F4A7C15
+    return tuple(np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(length - 1, b, np.uint64)])) for b in (base, pow(base, -1, 1 << 64)))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        return value
 
+def word_hashes(data: bytes) -> np.ndarray:
+    """64-bit hash of each word, for all words at once: differences of a running sum over the bytes."""
+    if not data:
+        return np.zeros(0, np.uint64)
+    values = np.frombuffer(data, np.uint8)
+    power, inverse = _powers(max(1 << 17, 1 << len(data).bit_length()))
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = _IN_WORD[values]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[values] * power[: len(data)], dtype=np.uint64)])
+    start, end = edges[::2], edges[1::2]
+    hashed = (total[end] - total[start]) * inverse[start]
+    hashed ^= hashed >> np.uint64(31)
+    return hashed * np.uint64(0x94D049BB133111EB)
 
-def shingles(text: str, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+
+def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct five-word runs, and how often each occurs. A shorter text is one run."""
-    words = text.encode().split()
-    if not words:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    ids = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    words = word_hashes(text.encode())
+    if not len(words):
+        return words, np.zeros(0, np.int64)
+    words ^= words >> np.uint64(29)
     n = max(1, len(words) - WIDTH + 1)
     total = np.zeros(n, np.uint64)
     for i in range(min(WIDTH, len(words))):
-        total += (ids[i : i + n] ^ (ids[i : i + n] >> np.uint64(31))) * _WORD_MIX[i]
+        total += words[i : i + n] * _WORD_MIX[i]
     total ^= total >> np.uint64(29)
     total *= np.uint64(0xBF58476D1CE4E5B9)
     total ^= total >> np.uint64(32)
-    return np.unique(total, return_counts=True)
+    total.sort()
+    first = np.flatnonzero(np.concatenate([[True], total[1:] != total[:-1]]))
+    return total[first], np.diff(first, append=n)
 
 
 def _counter(hashed: np.ndarray) -> np.ndarray:
@@ -113,10 +132,10 @@ def rarities(docs: DataFrame) -> np.ndarray:
     slices = 64
 
     def count(batches):
-        hashes, seen, n = WordHashes(), np.zeros(COUNTERS, np.int64), 0
+        seen, n = np.zeros(COUNTERS, np.int64), 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                seen[np.unique(_counter(shingles(text, hashes)[0]))] += 1
+                seen[_counter(shingles(text)[0])] += 1  # shingles of one text that share a counter count once
                 n += 1
         yield from _slices(seen, n)
 
@@ -134,7 +153,7 @@ def rarities(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary()))], ["slice", "n", "seen"])
 
     schema = "slice int, n long, seen binary"
-    parts = docs.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()  # one row per slice
+    parts = map_batches(map_batches(docs, count, schema).repartition("slice"), add, schema).collect()  # one row per slice
     seen, n = np.zeros((slices, COUNTERS // slices)), 1
     for row in parts:
         seen[row["slice"]], n = np.frombuffer(row["seen"], np.int64), row["n"]
@@ -149,10 +168,8 @@ def text_key(text: str) -> bytes:
 
 def _sketch(rarity: np.ndarray):
     def start():
-        hashes = WordHashes()
-
         def bands(text: str) -> list[int]:
-            found = shingles(text, hashes)
+            found = shingles(text)
             drawn = samples(found[0], weights(*found, rarity)).reshape(BANDS, ROWS)
             mixed = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
             for i in range(ROWS):
@@ -180,10 +197,10 @@ def _compare(rarity: np.ndarray):
     """Rows come sorted by pivot, each pivot's own text before the others'."""
 
     def start():
-        hashes, state = WordHashes(), {}
+        state = {}
 
         def weighted(text):
-            found = shingles(text, hashes)
+            found = shingles(text)
             return found[0], weights(*found, rarity)
 
         def work(pivots, parts, others, nodes, texts):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartscope.llm.common import map_columns, whole_text
+from cartscope.llm.common import map_columns, share_code, whole_text
 from cartscope.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex")
@@ -182,6 +182,7 @@ def without_secrets(docs: DataFrame, text_column: str = "text", length_column: s
 
     A missing text stays missing.
     """
+    share_code(docs.sparkSession)
     clean = docs.withColumn(text_column, _redact(F.col(text_column).cast("string")))
     if length_column in docs.columns:
         clean = clean.withColumn(length_column, F.char_length(text_column).cast(docs.schema[length_column].dataType))
