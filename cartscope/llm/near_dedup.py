@@ -27,7 +27,7 @@ from cartscope.sources.tables import read_table
 
 WIDTH = 5  # words in a shingle
 SIMILAR = 0.8
-BANDS, ROWS = 10, 3  # samples are banded: ROWS of them must agree in one of BANDS
+BANDS, ROWS = 8, 4  # samples are banded: ROWS of them must agree in one of BANDS
 RARITY = 0.25  # what the rarest shingle weighs more than one in every document
 COUNTERS = 1 << 18  # document frequencies are kept by a hash below this number
 GROUP = 500  # documents compared with a pivot in one task; more are dealt to several
