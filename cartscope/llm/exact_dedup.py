@@ -33,7 +33,7 @@ def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     carry = None
     for batch in batches:
-        table = pa.Table.from_batches([batch])
+        table = pa.Table.from_arrays(batch.columns, names=batch.schema.names)  # without what the plan knows about nulls
         if carry is not None:
             table = pa.concat_tables([carry, table])
         if not table.num_rows:
