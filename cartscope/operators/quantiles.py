@@ -1,206 +1,28 @@
-"""Exact quantiles without gathering a group into one task.
+"""Exact quantiles from value counts.
 
-``percentile`` keeps every distinct value of a group in one buffer and a
-window sort over a whole cohort runs in one task, so neither holds up when one
-cohort has billions of rows. Here an approximate sketch first brackets each
-wanted rank, a counting pass checks that the bracket really contains it, and
-only the values inside the bracket are sorted to pick the exact order
-statistics. A bracket that fails its check (possible only for tiny groups)
-widens to the whole group, which is then small.
-
-A first bracket still holds about 8 / ``accuracy`` of its group, so for very
-large groups a second round sketches the values inside it on a fixed grid of
-``REFINE_GRID`` quantiles and narrows it about a thousandfold, again checked by
-counting; a check that fails keeps the first bracket.
+Prices in cents and delays in whole seconds have few distinct values, however
+many rows there are. Counting each value first leaves a small table per group,
+and tied rows are merged before they ever reach one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartscope.session import checkpoint_dir
-
-# Rank accuracy of the bracketing sketch; a bracket spans about 8 / ACCURACY of a group.
-ACCURACY = 10000
-
-# Brackets holding more values than this get the second, narrowing round.
-REFINE_ABOVE = 1_000_000
-
-# Number of equal-rank steps the second round's sketch cuts a bracket into.
-REFINE_GRID = 1000
-
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    groups: Sequence[str],
-    probs: Sequence[float],
-    accuracy: int = ACCURACY,
-    refine_above: int = REFINE_ABOVE,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, groups: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Quantiles of ``value`` per group, linearly interpolated between sorted
     values at position ``p * (n - 1)`` counted from 0 (so the 0.5 quantile of
     an even count is the mean of the two middle values).
 
-    Meant for a few large groups (such as the three cohorts): the per-group
-    statistics, one row per group, are broadcast back to the rows.
-
     Returns one row per group with ``n`` and one column ``q_<i>`` per entry of
     ``probs`` (NULL for an empty group). NULL values are ignored.
     """
-    groups = list(groups)
-    probs = [float(p) for p in probs]
-    delta = 4.0 / accuracy
-    br_probs = []
-    for p in probs:
-        br_probs += [max(p - delta, 0.0), min(p + delta, 1.0)]
-    x = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_x"))
-
-    # Pass 1: group sizes and approximate brackets.
-    stats = x.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("_x", br_probs, accuracy).alias("_br")
-    )
-    targets = []
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("n") - 1)
-        targets += [
-            F.floor(pos).alias(f"_lo{i}"),
-            F.ceil(pos).alias(f"_hi{i}"),
-            (pos - F.floor(pos)).alias(f"_f{i}"),
-            F.col("_br")[2 * i].alias(f"_a{i}"),
-            F.col("_br")[2 * i + 1].alias(f"_b{i}"),
-        ]
-    stats = stats.select(*groups, "n", *targets)
-
-    # Pass 2: check that each bracket [a, b] holds the wanted ranks.
-    checks = []
-    for i in range(len(probs)):
-        checks += [
-            F.count_if(F.col("_x") < F.col(f"_a{i}")).alias(f"_below{i}"),
-            F.count_if((F.col("_x") >= F.col(f"_a{i}")) & (F.col("_x") <= F.col(f"_b{i}"))).alias(f"_in{i}"),
-        ]
-    counted = _attach(x, stats, groups).groupBy(*groups).agg(*checks)
-    stats = _attach(stats, counted, groups)
-    for i in range(len(probs)):
-        ok = (F.col(f"_below{i}") <= F.col(f"_lo{i}")) & (F.col(f"_below{i}") + F.col(f"_in{i}") > F.col(f"_hi{i}"))
-        stats = stats.withColumn(f"_ok{i}", ok)
-    # The per-group table is tiny but is joined back into the rows every pass;
-    # saving it cuts its lineage so each pass plans and runs from a leaf.
-    stats = _save(stats)
-    large = reduce(lambda a, b: a | b, [_needs_narrowing(i, refine_above) for i in range(len(probs))])
-    if stats.where(large).limit(1).count() > 0:
-        stats = _save(_narrow_brackets(x, stats, groups, len(probs), accuracy, refine_above))
-
-    # Pass 3: rank only the values inside each bracket (or the whole group
-    # where the bracket failed) and read off the two order statistics.
-    picks = []
-    for i in range(len(probs)):
-        inside = F.col(f"_ok{i}") & (F.col("_x") >= F.col(f"_a{i}")) & (F.col("_x") <= F.col(f"_b{i}"))
-        keep = inside | ~F.col(f"_ok{i}")
-        offset = F.when(F.col(f"_ok{i}"), F.col(f"_below{i}")).otherwise(F.lit(0))
-        picks.append(
-            _attach(x, stats, groups)
-            .where(keep)
-            .select(
-                *groups,
-                F.lit(i).alias("_i"),
-                "_x",
-                offset.alias("_off"),
-                F.col(f"_lo{i}").alias("_lo"),
-                F.col(f"_hi{i}").alias("_hi"),
-                F.col(f"_f{i}").alias("_f"),
-            )
-        )
-    cand = picks[0]
-    for p in picks[1:]:
-        cand = cand.unionByName(p)
-    w = Window.partitionBy(*groups, "_i").orderBy("_x")
-    ranked = cand.withColumn("_rank", F.row_number().over(w) - 1 + F.col("_off"))
-    chosen = ranked.where((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
-    per = chosen.groupBy(*groups, "_i").agg(
-        F.max(F.when(F.col("_rank") == F.col("_lo"), F.col("_x"))).alias("_vlo"),
-        F.max(F.when(F.col("_rank") == F.col("_hi"), F.col("_x"))).alias("_vhi"),
-        F.first("_f").alias("_f"),
-    )
-    per = per.withColumn("_q", F.col("_vlo") + F.col("_f") * (F.col("_vhi") - F.col("_vlo")))
-    wide = per.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q_{i}") for i in range(len(probs))]
-    )
-    sizes = stats.select(*groups, "n")
-    if not groups:
-        return _attach(sizes, wide, groups)
-    return sizes.join(wide, groups, "left")
-
-
-def _attach(rows: DataFrame, per_group: DataFrame, groups: list[str]) -> DataFrame:
-    """Add the columns of the small per-group table to ``rows``: a broadcast
-    equi-join on the group keys, or, with no groups, the table's single row
-    read as a scalar subquery (NULLs when it is empty)."""
-    if groups:
-        return rows.join(F.broadcast(per_group), groups)
-    extra = [c for c in per_group.columns if c not in rows.columns]
-    row = per_group.select(F.struct(*extra).alias("_row")).scalar()
-    return rows.select("*", *[row[c].alias(c) for c in extra])
-
-
-def _save(stats: DataFrame) -> DataFrame:
-    """Checkpoint the per-group table into the shared checkpoint folder."""
-    checkpoint_dir(stats.sparkSession)
-    return stats.checkpoint(eager=True)
-
-
-def _needs_narrowing(i: int, refine_above: int):
-    return F.col(f"_ok{i}") & (F.col(f"_in{i}") > F.lit(refine_above))
-
-
-def _narrow_brackets(x: DataFrame, stats: DataFrame, groups: list[str], k: int, accuracy: int, refine_above: int) -> DataFrame:
-    """Second round for checked brackets holding more than ``refine_above``
-    values: sketch the values inside on a fixed grid, take the grid points
-    that safely enclose the wanted local ranks, and count to verify. Updates
-    ``_a, _b, _below, _in`` where the narrower bracket passes its check."""
-    m = REFINE_GRID
-    grid = [j / m for j in range(1, m)]
-    err = 2.0 / accuracy
-
-    def refine(i: int):
-        return _needs_narrowing(i, refine_above)
-
-    def inside(i: int):
-        return (F.col("_x") >= F.col(f"_a{i}")) & (F.col("_x") <= F.col(f"_b{i}"))
-
-    sketches = _attach(x, stats, groups).groupBy(*groups).agg(
-        *[F.percentile_approx(F.when(refine(i) & inside(i), F.col("_x")), grid, accuracy).alias(f"_g{i}") for i in range(k)]
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).cast("double").alias("_x")).agg(F.count(F.lit(1)).alias("_n"))
+    found = counts.groupBy(*groups).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("n"), F.percentile("_x", F.array(*[F.lit(float(p)) for p in probs]), F.col("_n")).alias("_q")
     )
-    stats = _attach(stats, sketches, groups)
-    for i in range(k):
-        n_in = F.col(f"_in{i}").cast("double")
-        ka = F.floor(((F.col(f"_lo{i}") - F.col(f"_below{i}")) / n_in - err) * m).cast("int")
-        kb = F.ceil(((F.col(f"_hi{i}") - F.col(f"_below{i}")) / n_in + err) * m).cast("int")
-        a2 = F.when(refine(i) & (ka >= 1), F.element_at(F.col(f"_g{i}"), ka)).otherwise(F.col(f"_a{i}"))
-        b2 = F.when(refine(i) & (kb <= m - 1), F.element_at(F.col(f"_g{i}"), kb)).otherwise(F.col(f"_b{i}"))
-        stats = stats.withColumn(f"_a2{i}", a2).withColumn(f"_b2{i}", b2)
-    checks = []
-    for i in range(k):
-        in_old = refine(i) & inside(i)
-        checks += [
-            F.count_if(in_old & (F.col("_x") < F.col(f"_a2{i}"))).alias(f"_below2{i}"),
-            F.count_if(in_old & (F.col("_x") >= F.col(f"_a2{i}")) & (F.col("_x") <= F.col(f"_b2{i}"))).alias(f"_in2{i}"),
-        ]
-    counted = _attach(x, stats, groups).groupBy(*groups).agg(*checks)
-    stats = _attach(stats, counted, groups)
-    for i in range(k):
-        below = F.col(f"_below{i}") + F.col(f"_below2{i}")
-        ok2 = refine(i) & (below <= F.col(f"_lo{i}")) & (below + F.col(f"_in2{i}") > F.col(f"_hi{i}"))
-        stats = (
-            stats.withColumn(f"_a{i}", F.when(ok2, F.col(f"_a2{i}")).otherwise(F.col(f"_a{i}")))
-            .withColumn(f"_b{i}", F.when(ok2, F.col(f"_b2{i}")).otherwise(F.col(f"_b{i}")))
-            .withColumn(f"_in{i}", F.when(ok2, F.col(f"_in2{i}")).otherwise(F.col(f"_in{i}")))
-            .withColumn(f"_below{i}", F.when(ok2, below).otherwise(F.col(f"_below{i}")))
-        )
-    drop = [c for i in range(k) for c in (f"_g{i}", f"_a2{i}", f"_b2{i}", f"_below2{i}", f"_in2{i}")]
-    return stats.drop(*drop)
+    return found.select(*groups, "n", *[F.col("_q")[i].alias(f"q_{i}") for i in range(len(probs))])

@@ -191,7 +191,7 @@ def test_exact_quantiles_brute_force(spark):
     rows += [("d", 3.0)]
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    got = {r.g: r for r in exact_quantiles(df, "x", ["g"], probs, accuracy=50).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "x", ["g"], probs).collect()}
     for g in "abcd":
         xs = np.array(sorted(x for k, x in rows if k == g))
         for i, p in enumerate(probs):
@@ -199,15 +199,14 @@ def test_exact_quantiles_brute_force(spark):
         assert got[g].n == len(xs)
 
 
-def test_exact_quantiles_narrowing_round_brute_force(spark):
+def test_exact_quantiles_with_ties_brute_force(spark):
     rng = random.Random(11)
     rows = [("smooth", rng.random() * 1000.0) for _ in range(6000)]
     rows += [("ties", float(rng.randint(0, 9))) for _ in range(6000)]
     rows += [("small", float(v)) for v in (5, 1, 4)]
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.1, 0.5, 0.75, 0.999, 1.0]
-    # A coarse first sketch and a zero threshold force every bracket through the second round.
-    got = {r.g: r for r in exact_quantiles(df, "x", ["g"], probs, accuracy=40, refine_above=0).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "x", ["g"], probs).collect()}
     for g in ("smooth", "ties", "small"):
         xs = np.array(sorted(x for k, x in rows if k == g))
         for i, p in enumerate(probs):
