@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartscope.functions.columns import known_brand
-from cartscope.operators.sizing import broadcast_if_small
-
-# Most distinct cut-off times an audience run accepts; cut-offs are a small
-# parameter table, and each event row is placed among them by a scan.
-MAX_CUTOFFS = 10_000
 
 
 def brand_substitution(units: DataFrame, events: DataFrame) -> DataFrame:
@@ -46,40 +41,27 @@ def open_cart_audience(events: DataFrame, slots: DataFrame) -> DataFrame:
 
     A (user, product) is open at ``as_of`` when its latest cart, removal or
     purchase row at or before ``as_of`` (any session) is a cart; if several
-    rows share that latest time, all of them must be carts. The job never
-    joins events to every slot: each (user, product, time) is placed in the
-    first slot at or after it, only the latest state per slot bucket is kept,
-    and an open state is carried forward over the following slots up to the
-    next change. Activity is matched to slots by an equi-join on the calendar
-    days each slot window touches.
+    rows share that latest time, all of them must be carts. An open state lasts
+    until the next change; such intervals, like the windows of activity, are
+    matched to slots by an equi-join on the calendar days they touch.
     """
     t = F.col("event_time")
-    n_cut = slots.select("as_of").distinct().limit(MAX_CUTOFFS + 1).count()
-    if n_cut > MAX_CUTOFFS:
-        raise ValueError(f"at most {MAX_CUTOFFS} distinct cut-off times are supported")
-    # A bounded, sorted array of cut-offs, read by every task as one scalar.
-    cutoffs = slots.agg(F.sort_array(F.collect_set("as_of"))).scalar()
-
+    last = slots.agg(F.max("as_of")).scalar()
     moments = (
         events.where(F.col("event_type").isin("cart", "remove_from_cart", "purchase"))
         .groupBy("user_id", "product_id", "event_time")
         .agg(F.bool_and(F.col("event_type") == "cart").alias("_open"))
     )
-    placed = moments.withColumn("_cut", cutoffs).withColumn("_idx", F.size(F.filter("_cut", lambda a: a < t)))
-    placed = placed.where(F.col("_idx") < F.size("_cut"))
-    latest = placed.groupBy("user_id", "product_id", "_idx").agg(
-        F.max_by("_open", "event_time").alias("_open"), F.first("_cut").alias("_cut")
+    w = Window.partitionBy("user_id", "product_id").orderBy("event_time")
+    spans = moments.withColumn("_next", F.lead("event_time").over(w)).where(F.col("_open") & (t <= last))
+    days = F.sequence(F.to_date(t), F.to_date(F.least("_next", last)))
+    cuts = slots.select("slot_id", "as_of", F.to_date("as_of").alias("_day"))
+    open_items = (
+        spans.withColumn("_day", F.explode(days))
+        .join(cuts, "_day")
+        .where((F.col("as_of") >= t) & (F.col("_next").isNull() | (F.col("as_of") < F.col("_next"))))
+        .select("slot_id", "user_id", "product_id")
     )
-    w = Window.partitionBy("user_id", "product_id").orderBy("_idx")
-    spans = latest.withColumn("_next", F.coalesce(F.lead("_idx").over(w), F.size("_cut"))).where("_open")
-    open_at = spans.select(
-        "user_id",
-        "product_id",
-        F.explode(F.sequence(F.col("_idx"), F.col("_next") - 1)).alias("_k"),
-        "_cut",
-    ).select("user_id", "product_id", F.element_at("_cut", F.col("_k") + 1).alias("as_of"))
-    slot_keys = broadcast_if_small(slots.select("slot_id", "as_of"))
-    open_items = open_at.join(slot_keys, "as_of").select("slot_id", "user_id", "product_id")
 
     lo = F.col("as_of") - F.make_dt_interval(F.lit(0), F.col("active_within_hours"))
     windows = slots.select(
@@ -87,7 +69,7 @@ def open_cart_audience(events: DataFrame, slots: DataFrame) -> DataFrame:
     )
     acts = events.select("user_id", "event_time").distinct().withColumn("_day", F.to_date(t))
     active = (
-        acts.join(broadcast_if_small(windows), "_day")
+        acts.join(windows, "_day")
         .where((t >= F.col("_lo")) & (t <= F.col("as_of")))
         .select("slot_id", "user_id")
         .distinct()

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartscope.functions.columns import EVENT_TYPES, event_hour, in_hour_range
-from cartscope.operators.sizing import broadcast_if_small
 from cartscope.sources.tables import EVENT_COLUMNS
 
 
@@ -82,7 +81,7 @@ def tag_hour_ranges(events: DataFrame, ranges: DataFrame, ts: str = "event_time"
     The range table is a small parameter table: expanded to (range, hour) it is
     broadcast behind a row-count check, and the join is an equi-join on hour.
     """
-    expanded = broadcast_if_small(range_hours(ranges).select("range_name", "hour"))
+    expanded = range_hours(ranges).select("range_name", "hour")
     tagged = events.withColumn("_hour", event_hour(ts))
     return tagged.join(expanded, tagged["_hour"] == expanded["hour"], "inner").select(
         "range_name", *[c for c in events.columns]

@@ -1,29 +1,10 @@
-"""Size checks that guard broadcasts and top-k reductions.
-
-A side is broadcast only when it is proven small: either its key domain is
-fixed (for example the three cohorts or 24 hours), or a cheap count shows it
-under a bound. Above the bound the join falls back to a shuffle join, which
-adaptive execution can still split when keys are skewed.
-"""
+"""Top-k reductions that never sort a whole large group in one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count a parameter table may have and still be broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    Runs one count over ``df``; use it for parameter tables and aggregates with
-    a bounded key space, never for the event log itself.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def top_k_per_group(
     df: DataFrame,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cartscope.operators import brands as ops
 from cartscope.operators.cleaning import range_hours
-from cartscope.operators.sizing import broadcast_if_small
 from cartscope.plans.common import BRAND_DAYPART_CELLS_SQL, ITEM_UNITS_SQL, load_units
 from cartscope.sources.tables import read_table
 
@@ -177,7 +176,7 @@ def brand_mix_by_daypart(spark: SparkSession, data_dir: str, range_set: str = "d
     units = ops.known_brand_units(load_units(spark, data_dir))
     per_hour = units.groupBy("brand", F.col("cart_hour").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     ranges = read_table(spark, data_dir, "hour_ranges").where(F.col("range_set") == range_set)
-    hours = broadcast_if_small(range_hours(ranges).select(F.col("range_name").alias("daypart"), "hour"))
+    hours = range_hours(ranges).select(F.col("range_name").alias("daypart"), "hour")
     counts = per_hour.join(hours, "hour").groupBy("daypart", "brand").agg(F.sum("n").alias("units"))
     return ops.with_share(counts, "units", ["daypart"], small=False).select("daypart", "brand", "units", "share")
 

@@ -290,8 +290,7 @@ def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     med = exact_quantiles(units, "price_d", ["group_type"], [0.5]).select("group_type", F.col("q_0").alias("median_price"))
     letters = spark.createDataFrame([("A",), ("B",), ("C",)], "group_type string")
     out = F.broadcast(letters).join(stats.join(med, "group_type", "left"), "group_type", "left")
-    out = out.withColumn("units", F.coalesce("units", F.lit(0)))
-    out = with_share(out, "units", [])
+    out = with_share(out, "units", []).withColumn("units", F.coalesce("units", F.lit(0)))
     return out.select("group_type", "units", "share", "mean_price", "median_price", "morning_share", "evening_share")
 
 
@@ -305,7 +304,7 @@ s AS (SELECT group_type, count(*) AS units, avg(price::DOUBLE) AS mean_price, me
              avg(CASE WHEN cart_hour BETWEEN 18 AND 21 THEN 1.0 ELSE 0.0 END) AS evening_share
       FROM units GROUP BY group_type)
 SELECT g.group_type, CAST(coalesce(units, 0) AS BIGINT) AS units,
-       coalesce(units, 0) / nullif(sum(coalesce(units, 0)) OVER (), 0)::DOUBLE AS share,
+       units / sum(units) OVER ()::DOUBLE AS share,
        mean_price, median_price, morning_share, evening_share
 FROM g LEFT JOIN s USING (group_type)"""
 )
@@ -411,7 +410,9 @@ def cross_session_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     w = Window.partitionBy(*key).orderBy("t", "s")
     starts = buys.withColumn("_start", F.coalesce(F.lag("s").over(w) != F.col("s"), F.lit(True)))
-    nxt = F.min(F.when(F.col("_start"), F.col("t"))).over(w.rowsBetween(1, Window.unboundedFollowing))
+    # Running minima from the latest row backwards cost one step per row.
+    back = Window.partitionBy(*key).orderBy(F.desc("t"), F.desc("s")).rowsBetween(Window.unboundedPreceding, -1)
+    nxt = F.min(F.when(F.col("_start"), F.col("t"))).over(back)
     buys = starts.withColumn("next_other", nxt)
     timeline = buys.select(*key, "t", F.lit(1).alias("_kind"), "s", F.lit(None).cast("string").alias("unit_session"),
                            F.struct("t", "s", "next_other").alias("_buy")).unionByName(
@@ -419,7 +420,7 @@ def cross_session_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.col("user_session").alias("unit_session"),
                      F.lit(None).cast("struct<t:timestamp_ntz,s:string,next_other:timestamp_ntz>").alias("_buy"))
     )
-    w2 = Window.partitionBy(*key).orderBy("t", "_kind").rowsBetween(0, Window.unboundedFollowing)
+    w2 = Window.partitionBy(*key).orderBy(F.desc("t"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, 0)
     found = timeline.withColumn("_first", F.min("_buy").over(w2)).where(F.col("_kind") == 0)
     later = F.when(F.col("_first.s") != F.col("unit_session"), F.col("_first.t")).otherwise(F.col("_first.next_other"))
     found = found.select(*key, F.col("unit_session").alias("user_session"), later.alias("p"))

@@ -9,7 +9,6 @@ from cartscope.functions.columns import event_hour, safe_ratio
 from cartscope.operators.brands import with_share
 from cartscope.operators.cleaning import range_hours
 from cartscope.operators.cohorts import cohort_counts, label_units
-from cartscope.operators.sizing import broadcast_if_small
 from cartscope.plans.common import ITEM_UNITS_SQL, load_valid
 from cartscope.plans.event_reports import hour_grid
 from cartscope.plans.common import load_clean
@@ -87,7 +86,7 @@ def conversion_by_clock_period(spark: SparkSession, data_dir: str) -> DataFrame:
     covered hour, so the join never touches item rows."""
     per_hour = cohort_counts(_timed_units(spark, data_dir), F.col("cart_hour").alias("hour"))
     ranges = read_table(spark, data_dir, "hour_ranges")
-    hours = broadcast_if_small(range_hours(ranges))
+    hours = range_hours(ranges)
     sums = hours.join(F.broadcast(per_hour), "hour").groupBy("range_name").agg(
         *[F.sum(c).alias(c) for c in ("units", "n_a", "n_b", "n_c")]
     )
