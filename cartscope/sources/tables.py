@@ -63,7 +63,7 @@ def read_events(
         return conform(spark.read.parquet(path), EVENT_SCHEMA)
     if fmt != "csv":
         raise ValueError(f"unsupported event format: {fmt}")
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     missing = [c for c in EVENT_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"event file lacks columns: {missing}")
@@ -76,7 +76,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     """Write ``df`` to ``path`` (overwriting), optionally partitioned."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.option("header", True).option("escape", '"')
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -90,7 +90,7 @@ def write_cohorts(units: DataFrame, path: str, fmt: str = "parquet") -> None:
 def read_cohorts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Reload a cohort table written by :func:`write_cohorts`."""
     if fmt == "csv":
-        raw = spark.read.option("header", True).csv(path)
+        raw = spark.read.option("header", True).option("escape", '"').csv(path)
         return conform(raw, COHORT_SCHEMA)
     return conform(spark.read.format(fmt).load(path), COHORT_SCHEMA)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartscope.functions.columns import EVENT_TYPES
 from cartscope.plans.feed_jobs import write_feed_events
 from cartscope.sources import storage
-from cartscope.sources.feed import FEED_COLUMNS, LANDING_SCHEMA, first_deliveries, parse_lines, quarantine_rows
+from cartscope.sources.feed import FEED_COLUMNS, LANDING_SCHEMA, file_headers, parse_lines, quarantine_rows
 from cartscope.sources.tables import EVENT_COLUMNS
 
 def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 4) -> DataFrame:
@@ -82,24 +82,26 @@ def ingest_stream(spark: SparkSession, landing_dir: str, table_path: str, quaran
     lines to the quarantine table."""
 
     seen_path = storage.join(checkpoint, "delivered_files")
+    seen_schema = "file_name string, delivered_at timestamp_ntz, _header array<string>"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         load_id = f"stream-{batch_id:08d}"
-        older = [v for v in _versions(spark_, seen_path) if v < batch_id]
-        seen = spark_.read.parquet(storage.join(seen_path, f"v{older[-1]}")) if older else None
-        fresh = first_deliveries(batch)
-        if seen is not None:
-            fresh = fresh.join(seen, "file_name", "left_anti")
-        parsed = parse_lines(fresh, header_bound=True)
+        older = [storage.join(seen_path, f"v{v}") for v in _versions(spark_, seen_path) if v < batch_id]
+        seen = spark_.read.schema(seen_schema).parquet(*older) if older else spark_.createDataFrame([], seen_schema)
+        # One row per file: the delivery that counts, so that later parts of it are taken and redeliveries are not.
+        known = seen.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"), F.first("_header", ignorenulls=True).alias("_header"))
+        here = batch.groupBy("file_name").agg(F.min("delivered_at").alias("_now")).join(file_headers(batch).withColumnRenamed("_header", "_own"), "file_name", "left")
+        files = here.join(known, "file_name", "left").select(
+            "file_name", F.coalesce("delivered_at", "_now").alias("delivered_at"), F.coalesce("_header", "_own").alias("_header")
+        )
+        fresh = batch.join(files.select("file_name", "delivered_at"), ["file_name", "delivered_at"], "left_semi")
+        parsed = parse_lines(fresh, headers=files.select("file_name", "_header"))
         write_feed_events(parsed.where("valid").select(*FEED_COLUMNS), table_path, load_id)
         quarantine_rows(parsed).withColumn("load_id", F.lit(load_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("load_id").parquet(quarantine_path)
-        names = batch.select("file_name").distinct()
-        if seen is not None:
-            names = seen.unionByName(names).distinct()
-        names.write.mode("overwrite").parquet(storage.join(seen_path, f"v{batch_id}"))
+        files.write.mode("overwrite").parquet(storage.join(seen_path, f"v{batch_id}"))
 
     _run(line_stream(spark, landing_dir), write, checkpoint)
 
