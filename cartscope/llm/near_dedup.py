@@ -235,25 +235,24 @@ def find_links(nodes: DataFrame, docs: DataFrame, rarity: np.ndarray) -> DataFra
     wanted = nodes.join(open_.select("node").distinct(), "node").select("node", F.col("first_id"))
     picked = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"])).select("node", "text")
     texts = written(map_columns(picked, _texts_of_nodes, "node binary, text string").dropDuplicates(["node"]), "texts")
-    links, pivots = [], 1
+    links = compared = nodes.select("node", F.col("node").alias("pivot")).limit(0)
+    pivots = 1
     while not open_.isEmpty():
         # In every band the smallest node is a pivot, and of the rest as many, by hash, as the round allows.
         bands = open_.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("first"))
         drawn: Column = F.expr(f"pmod(xxhash64(node, {pivots}), 1000003) / 1000003.0 < {pivots - 1} / n")
         marked = written(open_.join(bands.where("n > 1"), "band").select("band", "node", ((F.col("node") == F.col("first")) | drawn).alias("is_pivot")), "marked")
         chosen = marked.where("is_pivot").select("band", F.col("node").alias("pivot"))
-        pairs = marked.join(chosen, "band").where("node != pivot").select("node", "pivot").distinct()
-        found = written(similar_to_pivot(pairs, texts, rarity), "links")
-        links.append(found)
-        linked = chosen.join(found, "pivot").select("band", "node").distinct()
+        # Two documents may meet in many bands, but are compared once.
+        met = marked.join(chosen, "band").where("node != pivot").select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot"))
+        pairs = written(met.distinct().join(compared, ["node", "pivot"], "left_anti"), "pairs")
+        compared = compared.unionByName(pairs)
+        links = links.unionByName(written(similar_to_pivot(pairs, texts, rarity), "links"))
+        either = links.unionByName(links.select(F.col("pivot").alias("node"), F.col("node").alias("pivot")))
+        linked = chosen.join(either, "pivot").select("band", "node").distinct()
         open_ = written(marked.where("not is_pivot").select("band", "node").join(linked, ["band", "node"], "left_anti"), "bands")
         pivots *= GROWTH
-    if not links:
-        return nodes.select("node", F.col("node").alias("pivot")).limit(0)
-    out = links[0]
-    for more in links[1:]:
-        out = out.unionByName(more)
-    return out
+    return links
 
 
 def components(links: DataFrame) -> DataFrame:
