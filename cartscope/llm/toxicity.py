@@ -22,7 +22,7 @@ from cartscope.llm.common import held_out, map_columns, whole_text
 from cartscope.sources.tables import read_table
 
 FOLDS, HELD_FOLD = 3, 1
-MAX_TRAINING_ROWS = 12_000
+MAX_TRAINING_ROWS = 5_000
 TOXIC_FROM = 0.7
 
 INSULTS = frozenset("idiot idiots moron morons stupid loser losers scum trash worthless pathetic disgusting clown dumb imbecile retard bastard bitch asshole slut whore vermin filth parasite".split())
@@ -33,7 +33,7 @@ PATTERNS = (
 MARKS = "!?.,;:\"'()[]*#$%&|<>-"
 BEGINNINGS = (4, 5, 6)  # lengths of the word beginnings used as features beside whole words
 KINDS = 1 + len(BEGINNINGS)
-BUCKETS = 1 << 22  # features are known by a hash below this number; the lowest bits tell the kind
+BUCKETS = 1 << 21  # features are known by a hash below this number; the lowest bits tell the kind
 TOXIC_SHARE = 0.02  # a share of words that counts as one
 ENOUGH = 0.3  # part of that share from which on a voter calls a text toxic
 LEXICON_PARTS = 3  # each lexicon is gathered from all training rows but one such part
@@ -76,7 +76,7 @@ class Sample:
         self.n = len(features)
         self.feature = np.frombuffer(b"".join(features), np.int32)
         self.share = np.frombuffer(b"".join(shares), np.float32)
-        self.row = np.repeat(np.arange(self.n), [len(f) // 4 for f in features])
+        self.row = np.repeat(np.arange(self.n, dtype=np.int32), [len(f) // 4 for f in features])
 
     def telling(self, target: np.ndarray, part: np.ndarray, least: float) -> np.ndarray:
         """Features used mostly in toxic texts, in ``least`` standard deviations more of them than chance explains."""
