@@ -27,9 +27,11 @@ from cartscope.sources.tables import read_table
 
 WIDTH = 5  # words in a shingle
 SIMILAR = 0.8
-BANDS, ROWS = 8, 4  # samples are banded: ROWS of them must agree in one of BANDS
+BANDS, ROWS = 10, 3  # samples are banded: ROWS of them must agree in one of BANDS; of pairs at SIMILAR, 0.08 % never meet
 RARITY = 0.25  # what the rarest shingle weighs more than one in every document
 COUNTERS = 1 << 18  # document frequencies are kept by a hash below this number
+PARTS = 256  # a document's weight is also summed up in so many parts, by the shingles' hashes
+ROUNDING = 1e-6  # what sums of weights may be off by
 GROUP = 500  # documents compared with a pivot in one task; more are dealt to several
 GROWTH = 4  # times as many pivots in each further round
 _MIX = np.random.default_rng(20240229)
@@ -122,6 +124,18 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return shared / union if union else 1.0
 
 
+def weight_parts(hashed: np.ndarray, weight: np.ndarray) -> bytes:
+    """The document's weight in each of :data:`PARTS` parts of its shingles."""
+    return np.bincount((hashed >> np.uint64(8)).astype(np.int64) % PARTS, weight, PARTS).astype(np.float32).tobytes()
+
+
+def most_similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """What the similarity of two documents is at most: in no part can they share more than the lighter one has."""
+    shared = np.minimum(a, b).sum(dtype=float)
+    union = a.sum(dtype=float) + b.sum(dtype=float) - shared
+    return shared / union + ROUNDING if union else 1.0
+
+
 def rarities(docs: DataFrame) -> np.ndarray:
     """Weight factor by counter, from the document frequencies over all rows of ``text``.
 
@@ -168,17 +182,19 @@ def text_key(text: str) -> bytes:
 
 def _sketch(rarity: np.ndarray):
     def start():
-        def bands(text: str) -> list[int]:
+        def sketch(text: str) -> tuple[list[int], bytes]:
             found = shingles(text)
-            drawn = samples(found[0], weights(*found, rarity)).reshape(BANDS, ROWS)
+            weight = weights(*found, rarity)
+            drawn = samples(found[0], weight).reshape(BANDS, ROWS)
             mixed = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
             for i in range(ROWS):
                 mixed = (mixed ^ drawn[:, i]) * np.uint64(0xFF51AFD7ED558CCD)
                 mixed ^= mixed >> np.uint64(32)
-            return mixed.view(np.int64).tolist()
+            return mixed.view(np.int64).tolist(), weight_parts(found[0], weight)
 
         def work(ids, prints, texts):
-            return [ids, prints, [text_key(text) for text in texts], [bands(text) for text in texts]]
+            sketches = [sketch(text) for text in texts]
+            return [ids, prints, [text_key(text) for text in texts], [bands for bands, _ in sketches], [parts for _, parts in sketches]]
 
         return work
 
@@ -193,38 +209,50 @@ def _texts_of_nodes():
     return work
 
 
-def _compare(rarity: np.ndarray):
-    """Rows come sorted by pivot, each pivot's own text before the others'."""
+def _compare(load, score, least: float):
+    """Rows come sorted by pivot, each pivot's own content before the others'."""
 
     def start():
         state = {}
 
-        def weighted(text):
-            found = shingles(text)
-            return found[0], weights(*found, rarity)
-
-        def work(pivots, parts, others, nodes, texts):
+        def work(pivots, parts, others, nodes, contents):
             out = []
-            for pivot, other, node, text in zip(pivots, others, nodes, texts):
+            for pivot, other, node, content in zip(pivots, others, nodes, contents):
                 if not other:
-                    state["pivot"] = weighted(text)
-                elif similarity(state["pivot"], weighted(text)) >= SIMILAR:
-                    out.append((node, pivot))
-            return zip(*out) if out else [[], []]
+                    state["pivot"] = load(content)
+                elif (alike := score(state["pivot"], load(content))) >= least:
+                    out.append((node, pivot, alike))
+            return zip(*out) if out else [[], [], []]
 
         return work
 
     return start
 
 
-def similar_to_pivot(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """Those of ``pairs`` (``node``, ``pivot``) that are similar. A pivot's documents are dealt to tasks in groups of bounded size."""
+def compared_with_pivot(pairs: DataFrame, contents: DataFrame, compare) -> DataFrame:
+    """What ``compare`` finds of ``pairs`` (``node``, ``pivot``). A pivot's documents are dealt to tasks in groups of bounded size."""
     sizes = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
     dealt = pairs.join(sizes, "pivot").select("pivot", F.expr("pmod(hash(node), parts)").alias("part"), F.lit(True).alias("other"), "node")
     own = sizes.select("pivot", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), F.lit(False).alias("other"), F.col("pivot").alias("node"))
-    rows = dealt.unionByName(own).join(texts, "node").select("pivot", "part", "other", "node", "text")
+    rows = dealt.unionByName(own).join(contents, "node").select("pivot", "part", "other", "node", "content")
     ordered = rows.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "other")
-    return map_columns(ordered, _compare(rarity), "node binary, pivot binary")
+    return map_columns(ordered, compare, "node binary, pivot binary, alike double")
+
+
+def similarities(pairs: DataFrame, weighed: DataFrame, texts: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
+    """Those of ``pairs`` whose similarity ``alike`` may be ``least`` or more.
+
+    The texts are only compared where the parts of the weight leave room for
+    :data:`SIMILAR`; below that, ``alike`` is what it is at most.
+    """
+
+    def weighted(text):
+        found = shingles(text)
+        return found[0], weights(*found, rarity)
+
+    bounded = written(compared_with_pivot(pairs, weighed, _compare(lambda parts: np.frombuffer(parts, np.float32), most_similarity, least)), "bounded")
+    exact = compared_with_pivot(bounded.where(F.col("alike") >= SIMILAR).select("node", "pivot"), texts, _compare(weighted, similarity, least))
+    return written(bounded.where(F.col("alike") < SIMILAR).unionByName(exact), "similarities")
 
 
 def find_links(nodes: DataFrame, docs: DataFrame, rarity: np.ndarray) -> DataFrame:
@@ -234,7 +262,8 @@ def find_links(nodes: DataFrame, docs: DataFrame, rarity: np.ndarray) -> DataFra
     open_ = written(banded.join(crowded, "band"), "bands")
     wanted = nodes.join(open_.select("node").distinct(), "node").select("node", F.col("first_id"))
     picked = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"])).select("node", "text")
-    texts = written(map_columns(picked, _texts_of_nodes, "node binary, text string").dropDuplicates(["node"]), "texts")
+    texts = written(map_columns(picked, _texts_of_nodes, "node binary, content string").dropDuplicates(["node"]), "texts")
+    weighed = nodes.select("node", F.col("weight_parts").alias("content"))
     links = compared = nodes.select("node", F.col("node").alias("pivot")).limit(0)
     pivots = 1
     while not open_.isEmpty():
@@ -247,7 +276,7 @@ def find_links(nodes: DataFrame, docs: DataFrame, rarity: np.ndarray) -> DataFra
         met = marked.join(chosen, "band").where("node != pivot").select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot"))
         pairs = written(met.distinct().join(compared, ["node", "pivot"], "left_anti"), "pairs")
         compared = compared.unionByName(pairs)
-        links = links.unionByName(written(similar_to_pivot(pairs, texts, rarity), "links"))
+        links = links.unionByName(similarities(pairs, weighed, texts, rarity, SIMILAR).select("node", "pivot"))
         either = links.unionByName(links.select(F.col("pivot").alias("node"), F.col("node").alias("pivot")))
         linked = chosen.join(either, "pivot").select("band", "node").distinct()
         open_ = written(marked.where("not is_pivot").select("band", "node").join(linked, ["band", "node"], "left_anti"), "bands")
@@ -290,8 +319,9 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text"))
     rarity = rarities(texts.select("text"))
     printed = texts.select("doc_id", F.xxhash64("text").alias("text_print"), "text")
-    rows = written(map_columns(printed, _sketch(rarity), "doc_id long, text_print long, node binary, bands array<long>"), "sketches")
-    nodes = written(rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.min("bands").alias("bands")), "nodes")
+    rows = written(map_columns(printed, _sketch(rarity), "doc_id long, text_print long, node binary, bands array<long>, weight_parts binary"), "sketches")
+    sketch = [F.min(name).alias(name) for name in ("bands", "weight_parts")]
+    nodes = written(rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"), *sketch), "nodes")
     roots = components(find_links(nodes, texts, rarity))
     rooted = nodes.select("node", "first_id", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = written(rooted, "rooted")

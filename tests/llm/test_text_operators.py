@@ -206,6 +206,48 @@ def test_near_copies(spark, odd_docs, no_docs):
     assert near_dedup.near_copies(no_docs).count() == 0
 
 
+def edited(words, changes, rng):
+    """``words`` with so many of them replaced, far enough apart to change five shingles each."""
+    out = list(words)
+    for at in rng.sample(range(0, len(words), 10), changes):
+        out[at] = f"new{rng.randint(0, 10**9)}"
+    return out
+
+
+def true_similarity(rarity):
+    def of(a, b):
+        found = [near_dedup.shingles(text) for text in (a, b)]
+        return near_dedup.similarity(*((f[0], near_dedup.weights(*f, rarity)) for f in found))
+
+    return of
+
+
+def test_barely_similar_pairs_are_found(spark):
+    assert (1 - near_dedup.SIMILAR**near_dedup.ROWS) ** near_dedup.BANDS < 0.001
+    rng = random.Random(11)
+    texts = []
+    for _ in range(400):
+        base = [f"w{rng.randint(0, 10**6)}" for _ in range(500)]
+        texts += [" ".join(base), " ".join(edited(base, rng.randint(8, 11), rng))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    alike = true_similarity(near_dedup.rarities(docs.select("text")))
+    want = {i for i in range(0, len(texts), 2) if alike(texts[i], texts[i + 1]) >= near_dedup.SIMILAR}
+    classes = {r["doc_id"]: r["class_id"] for r in rows(near_dedup.near_copies(docs))}
+    found = {i for i in range(0, len(texts), 2) if classes[i] == classes[i + 1]}
+    assert len(want) > 200 and found <= want and len(want - found) <= 1
+
+
+def test_parts_never_hide_a_similar_text():
+    rng = random.Random(12)
+    rarity = np.ones(near_dedup.COUNTERS, np.float32)
+    for _ in range(100):
+        base = [f"w{rng.randint(0, 500)}" for _ in range(rng.randint(20, 600))]
+        texts = [" ".join(base), " ".join(edited(base, rng.randint(0, len(base) // 10), rng))]
+        found = [near_dedup.shingles(text) for text in texts]
+        parts = [np.frombuffer(near_dedup.weight_parts(f[0], near_dedup.weights(*f, rarity)), np.float32) for f in found]
+        assert near_dedup.most_similarity(*parts) >= true_similarity(rarity)(*texts)
+
+
 def test_pipeline(spark, sf_small, tokenizer_dir):
     import corpus_pipeline
 
