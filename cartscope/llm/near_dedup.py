@@ -8,8 +8,11 @@ that meet in a band are verified on their shingles.
 
 No band is expanded into pairs. Its documents are compared with one of them,
 the pivot; those that are not similar to it go on to the next round with more
-pivots, until each is linked or has met all others that were left. Groups are
-the connected components of the links.
+pivots, until each is linked or has met all others that were left. A linked
+document may still be similar to one that its pivot isn't similar to. Distances
+(one less the similarity) obey the triangle inequality, so such a document is
+not far from the pivot either; these are compared at the end, unless other links
+already connect them. Groups are the connected components of all links.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from cartscope.sources.tables import read_table
 
 WIDTH = 5  # words in a shingle
 SIMILAR = 0.8
+NEARBY = 2 * SIMILAR - 1  # a document less similar to a pivot than this is similar to none that the pivot is similar to
 BANDS, ROWS = 10, 3  # samples are banded: ROWS of them must agree in one of BANDS; of pairs at SIMILAR, 0.08 % never meet
 RARITY = 0.25  # what the rarest shingle weighs more than one in every document
 COUNTERS = 1 << 18  # document frequencies are kept by a hash below this number
@@ -255,6 +259,23 @@ def similarities(pairs: DataFrame, weighed: DataFrame, texts: DataFrame, rarity:
     return written(bounded.where(F.col("alike") < SIMILAR).unionByName(exact), "similarities")
 
 
+def pairs_past_pivot(near: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs that may be similar though only one of the two is similar to a pivot they both met.
+
+    ``near`` has the similarities of at least :data:`NEARBY`. Pairs in one
+    component of ``roots`` are left out.
+    """
+    either = near.unionByName(near.select(F.col("pivot").alias("node"), F.col("node").alias("pivot"), "alike"))
+    root_of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    rooted = either.join(root_of("node"), "node", "left").join(root_of("pivot"), "pivot", "left")
+    apart = ~F.coalesce("node_root", "node").eqNullSafe(F.coalesce("pivot_root", "pivot"))
+    around = written(rooted.where((F.col("alike") < SIMILAR) & apart).select("pivot", F.col("node").alias("other"), F.col("alike").alias("other_alike")), "around")
+    linked = either.where(F.col("alike") >= SIMILAR).join(around.select("pivot").distinct(), "pivot", "left_semi")
+    close = F.col("alike") - F.col("other_alike") <= 1 - SIMILAR + ROUNDING
+    met = linked.join(around, "pivot").where(close)
+    return met.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("pivot")).distinct()
+
+
 def find_links(nodes: DataFrame, docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     """Links (``node``, ``pivot``) that connect all groups of similar texts."""
     banded = nodes.select("node", F.explode("bands").alias("band"))
@@ -264,7 +285,8 @@ def find_links(nodes: DataFrame, docs: DataFrame, rarity: np.ndarray) -> DataFra
     picked = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"])).select("node", "text")
     texts = written(map_columns(picked, _texts_of_nodes, "node binary, content string").dropDuplicates(["node"]), "texts")
     weighed = nodes.select("node", F.col("weight_parts").alias("content"))
-    links = compared = nodes.select("node", F.col("node").alias("pivot")).limit(0)
+    compared = nodes.select("node", F.col("node").alias("pivot")).limit(0)
+    near = compared.withColumn("alike", F.lit(1.0))
     pivots = 1
     while not open_.isEmpty():
         # In every band the smallest node is a pivot, and of the rest as many, by hash, as the round allows.
@@ -276,12 +298,15 @@ def find_links(nodes: DataFrame, docs: DataFrame, rarity: np.ndarray) -> DataFra
         met = marked.join(chosen, "band").where("node != pivot").select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot"))
         pairs = written(met.distinct().join(compared, ["node", "pivot"], "left_anti"), "pairs")
         compared = compared.unionByName(pairs)
-        links = links.unionByName(similarities(pairs, weighed, texts, rarity, SIMILAR).select("node", "pivot"))
+        near = near.unionByName(similarities(pairs, weighed, texts, rarity, NEARBY - ROUNDING))
+        links = near.where(F.col("alike") >= SIMILAR).select("node", "pivot")
         either = links.unionByName(links.select(F.col("pivot").alias("node"), F.col("node").alias("pivot")))
         linked = chosen.join(either, "pivot").select("band", "node").distinct()
         open_ = written(marked.where("not is_pivot").select("band", "node").join(linked, ["band", "node"], "left_anti"), "bands")
         pivots *= GROWTH
-    return links
+    links = near.where(F.col("alike") >= SIMILAR).select("node", "pivot")
+    left = written(pairs_past_pivot(near, components(links)).join(compared, ["node", "pivot"], "left_anti"), "pairs")
+    return links.unionByName(similarities(left, weighed, texts, rarity, SIMILAR).select("node", "pivot"))
 
 
 def components(links: DataFrame) -> DataFrame:

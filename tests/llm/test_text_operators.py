@@ -237,6 +237,21 @@ def test_barely_similar_pairs_are_found(spark):
     assert len(want) > 200 and found <= want and len(want - found) <= 1
 
 
+def test_successive_edits_stay_together(spark):
+    rng = random.Random(13)
+    texts = []
+    for _ in range(150):
+        first = [f"w{rng.randint(0, 10**6)}" for _ in range(500)]
+        second = edited(first, 8, rng)
+        texts += [" ".join(version) for version in (first, second, edited(second, 8, rng))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    alike = true_similarity(near_dedup.rarities(docs.select("text")))
+    classes = {r["doc_id"]: r["class_id"] for r in rows(near_dedup.near_copies(docs))}
+    chains = [i for i in range(0, len(texts), 3) if alike(texts[i], texts[i + 1]) >= near_dedup.SIMILAR <= alike(texts[i + 1], texts[i + 2])]
+    assert len(chains) > 100 and sum(alike(texts[i], texts[i + 2]) < near_dedup.SIMILAR for i in chains) > 100
+    assert sum(len({classes[i], classes[i + 1], classes[i + 2]}) > 1 for i in chains) == 0
+
+
 def test_parts_never_hide_a_similar_text():
     rng = random.Random(12)
     rarity = np.ones(near_dedup.COUNTERS, np.float32)
