@@ -3,8 +3,8 @@
 Every text is scanned as it is. Stretches that look encoded (URL escapes,
 Unicode escapes, base64, hexadecimal dumps, compressed bytes inside them) are
 unwrapped and put on a worklist as new layers, which are scanned and unwrapped
-in turn until nothing new comes out. A layer seen before is not followed
-again. What is found in a layer is reported at the place in the original text
+in turn until nothing new comes out. A layer seen before at the same place is
+not followed again. What is found in a layer is reported at the place in the original text
 that the layer came from.
 """
 
@@ -118,13 +118,13 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     with the number of steps in front: ``1-assign`` lay one layer deep.
     """
     base = plain_spans(text)
-    found, seen = set(base), {text}
+    found, seen = set(base), {(0, len(text), text)}
     work = [(start, end, layer, 1) for start, end, layer in layers_of(text)]
     while work:
         start, end, layer, depth = work.pop()
-        if layer in seen:
+        if (start, end, layer) in seen:
             continue
-        seen.add(layer)
+        seen.add((start, end, layer))
         found.update((start, end, f"{depth}-{kind}") for _, _, kind in plain_spans(layer))
         work += [(start, end, inner, depth + 1) for _, _, inner in layers_of(layer)]
     return base, list(found)

@@ -161,6 +161,11 @@ def test_secrets_through_encodings(spark, odd_docs, no_docs):
     assert secret_scan.find_secrets(odd_docs).count() == 9 and secret_scan.find_secrets(no_docs).count() == 0
 
 
+def test_repeated_encoded_secret():
+    hidden = base64.b64encode(b"password=hunter2hunter2").decode()  # made up for this test
+    assert secret_scan.redacted(f"a {hidden} b {hidden} c") == f"a {secret_scan.REDACTED} b {secret_scan.REDACTED} c"
+
+
 def held_out_errors(scored, labels, column):
     truth = {r.doc_id: r[column] for r in labels.collect()}
     held = [(r.predicted, truth[r.doc_id]) for r in scored.where("held_out").collect() if r.doc_id in truth]
