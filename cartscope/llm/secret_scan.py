@@ -18,6 +18,7 @@ import lzma
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from urllib.parse import unquote_to_bytes
 
 import pandas as pd
@@ -63,27 +64,32 @@ def plain_spans(text: str) -> list[Span]:
 
 
 def unpacked(data: bytes) -> Iterator[str]:
-    """The text in ``data``, through any compression around it, in overlapping parts if it is large."""
+    """The text in ``data``, through any compression around it, in overlapping parts if it is large.
+
+    Text may begin like a compressed stream, so it is also read as it is.
+    """
     for magic, opener in _PACKED:
         if data.startswith(magic):
-            stream, rest, tail = opener(data), data, b""
-            try:
-                while True:
-                    part = stream.decompress(rest, UNPACK_STEP)
-                    if not part and not tail:
-                        return
-                    text = tail + part
-                    yield from unpacked(text) if text[:1] in (b"\x1f", b"B", b"\xfd", b"\x78") and text != data else [text.decode("utf-8", "replace")]
-                    tail = text[-4096:]
-                    rest = getattr(stream, "unconsumed_tail", b"")
-                    if stream.eof or not part or (not rest and getattr(stream, "needs_input", True)):
-                        return
-            except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
-                return
-    try:
+            with suppress(zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
+                yield from _unpacked_parts(opener(data), data)
+    with suppress(UnicodeDecodeError):
         yield data.decode("utf-8")
-    except UnicodeDecodeError:
-        return
+
+
+def _unpacked_parts(stream, data: bytes) -> Iterator[str]:
+    rest, tail = data, b""
+    while True:
+        part = stream.decompress(rest, UNPACK_STEP)
+        if not part and not tail:
+            return
+        text = tail + part
+        if not tail and text != data and text.startswith(tuple(magic for magic, _ in _PACKED)):
+            yield from unpacked(text)
+        yield text.decode("utf-8", "replace")
+        tail = text[-4096:]
+        rest = getattr(stream, "unconsumed_tail", b"")
+        if stream.eof or not part or (not rest and getattr(stream, "needs_input", True)):
+            return
 
 
 def layers_of(text: str) -> Iterator[tuple[int, int, str]]:

@@ -166,6 +166,14 @@ def test_repeated_encoded_secret():
     assert secret_scan.redacted(f"a {hidden} b {hidden} c") == f"a {secret_scan.REDACTED} b {secret_scan.REDACTED} c"
 
 
+def test_layers_that_begin_like_compressed_ones():
+    # Credentials made up for this test.
+    for secret in ("x-api_key=abcdefgh1234", "x_token=abcdefgh1234", "x^token=abcdefgh1234", "BZh token=abcdefgh1234"):
+        for hidden in (secret.encode(), zlib.compress(secret.encode())):
+            assert secret_scan.redacted(f"see {base64.b64encode(hidden).decode()} there") == f"see {secret_scan.REDACTED} there"
+    assert "abcdefgh1234" not in secret_scan.redacted("see x-api_key%3Dabcdefgh1234 there")
+
+
 def held_out_errors(scored, labels, column):
     truth = {r.doc_id: r[column] for r in labels.collect()}
     held = [(r.predicted, truth[r.doc_id]) for r in scored.where("held_out").collect() if r.doc_id in truth]
