@@ -17,7 +17,9 @@ import hashlib
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import deque
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from urllib.parse import unquote_to_bytes
 
@@ -40,7 +42,7 @@ MIN_VALUE, MIN_ACCESS = 8, 16
 REDACTED = "[secret removed]"
 
 # Escapes of URLs and of program text, and stretches long enough to be base64 with a secret inside.
-URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
+URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 NOT_BLANK = re.compile(r"\S+")
@@ -50,6 +52,8 @@ _PACKED = ((b"\x1f\x8b", lambda b: zlib.decompressobj(47)), (b"BZh", lambda b: b
 UNPACK_STEP = 1 << 20
 
 Span = tuple[int, int, str]
+Place = Callable[[int, int], tuple[int, int]]  # from offsets in a layer to those in the text around it
+Layer = tuple[str, Place]
 
 
 def plain_spans(text: str) -> list[Span]:
@@ -92,50 +96,119 @@ def _unpacked_parts(stream, data: bytes) -> Iterator[str]:
             return
 
 
-def layers_of(text: str) -> Iterator[tuple[int, int, str]]:
-    """Decoded stretches of ``text`` as (start, end, decoded text)."""
-    if URL_ESCAPE.search(text):
+def url_characters(escapes: str) -> Iterator[tuple[str, int]]:
+    """Characters that a run of URL escapes stands for, each with the length of its escapes."""
+    for char in unquote_to_bytes(escapes).decode("utf-8", "surrogateescape"):
+        stray = "\udc80" <= char <= "\udcff"  # a byte that belongs to no character
+        yield ("\ufffd", 3) if stray else (char, 3 * len(char.encode()))
+
+
+def unicode_characters(escape: str) -> Iterator[tuple[str, int]]:
+    """The character that a Unicode escape stands for, with the escape's length."""
+    yield chr(int(escape[2:], 16)), len(escape)
+
+
+def unescaped(text: str, escapes: re.Pattern, characters: Callable[[str], Iterator[tuple[str, int]]]) -> Layer:
+    """``text`` with its escapes decoded, and where each part of it stands in ``text``."""
+    # Pieces are either text without escapes or one decoded character; by piece, where it begins here and there.
+    pieces, here, there, at, length = [], [], [], 0, 0
+
+    def add(piece: str, size: int) -> None:
+        nonlocal at, length
+        pieces.append(piece)
+        here.append(length)
+        there.append((at, size))
+        at, length = at + size, length + len(piece)
+
+    for m in escapes.finditer(text):
+        if m.start() > at:
+            add(text[at : m.start()], m.start() - at)
+        for char, size in characters(m[0]):
+            add(char, size)
+    if at < len(text):
+        add(text[at:], len(text) - at)
+
+    def place(start: int, end: int) -> tuple[int, int]:
+        first, last = bisect_right(here, start) - 1, bisect_right(here, end - 1) - 1
+        begin, size = there[last]
+        past = end - here[last]  # characters of the last piece that belong to the part
+        return there[first][0] + start - here[first], begin + (size if past == len(pieces[last]) else past)
+
+    return "".join(pieces), place
+
+
+def whole(start: int, end: int) -> Place:
+    """For layers whose parts have no place of their own."""
+    return lambda _start, _end: (start, end)
+
+
+def layers_of(text: str) -> Iterator[Layer]:
+    """What ``text`` holds in encoded form: decoded text, and a function from its offsets to those in ``text``."""
+    if URL_ESCAPES.search(text):
+        yield unescaped(text, URL_ESCAPES, url_characters)
         for m in NOT_BLANK.finditer(text):
-            if URL_ESCAPE.search(m[0]):
-                yield from ((m.start(), m.end(), t) for t in unpacked(unquote_to_bytes(m[0])))
+            if URL_ESCAPES.search(m[0]):
+                data = unquote_to_bytes(m[0].encode("utf-8", "replace"))
+                if data.startswith(tuple(magic for magic, _ in _PACKED)) and not _is_text(data):
+                    yield from ((t, whole(*m.span())) for t in unpacked(data))
     if UNICODE_ESCAPE.search(text):
-        for m in NOT_BLANK.finditer(text):
-            if UNICODE_ESCAPE.search(m[0]):
-                yield m.start(), m.end(), UNICODE_ESCAPE.sub(lambda e: chr(int(e[1] or e[2], 16)), m[0])
+        yield unescaped(text, UNICODE_ESCAPE, unicode_characters)
     for m in BASE64.finditer(text):
-        body = m[0].rstrip("=")
-        if body.isalpha() and (body.islower() or body.istitle()):
-            continue  # a long word
-        with_padding = body.replace("-", "+").replace("_", "/")
-        with_padding += "=" * (-len(body) % 4)
-        try:
-            data = base64.b64decode(with_padding, validate=True)
-        except binascii.Error:
-            continue
-        yield from ((m.start(), m.end(), t) for t in unpacked(data))
-        if len(body) % 2 == 0 and re.fullmatch("[0-9A-Fa-f]+", body):
-            yield from ((m.start(), m.end(), t) for t in unpacked(bytes.fromhex(body)))
+        yield from ((t, whole(*m.span())) for t in decoded(m[0]))
+
+
+def _is_text(data: bytes) -> bool:
+    try:
+        return bool(data.decode("utf-8"))
+    except UnicodeDecodeError:
+        return False
+
+
+def decoded(stretch: str) -> Iterator[str]:
+    """Texts that a stretch of base64 or hexadecimal digits may stand for."""
+    body = stretch.rstrip("=")
+    if body.isalpha() and (body.islower() or body.istitle()):
+        return  # a long word
+    with_padding = body.replace("-", "+").replace("_", "/")
+    with_padding += "=" * (-len(body) % 4)
+    try:
+        data = base64.b64decode(with_padding, validate=True)
+    except binascii.Error:
+        return
+    yield from unpacked(data)
+    if len(body) % 2 == 0 and re.fullmatch("[0-9A-Fa-f]+", body):
+        yield from unpacked(bytes.fromhex(body))
 
 
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Spans seen in the text itself, and those with the decoded layers' added.
 
-    A secret inside a layer is reported over the stretch it was decoded from,
-    with the number of steps in front: ``1-assign`` lay one layer deep.
+    A secret inside a layer is reported where it came from: its own characters
+    and escapes, or the whole stretch of base64 or compressed bytes around it.
+    The number of steps stands in front: ``1-assign`` lay one layer deep. What
+    an outer layer already shows at a place is not repeated.
     """
     base = plain_spans(text)
-    found, seen = set(base), {(0, len(text), text)}
-    work = [(start, end, layer, 1) for start, end, layer in layers_of(text)]
+    known, found, seen = set(base), set(base), {(0, len(text), text)}
+    work = deque((layer, place, 1) for layer, place in layers_of(text))
     while work:
-        start, end, layer, depth = work.pop()
-        if (start, end, layer) in seen:
+        layer, place, depth = work.popleft()
+        if not layer or (*place(0, len(layer)), layer) in seen:
             continue
-        seen.add((start, end, layer))
-        found.update((start, end, f"{depth}-{kind}") for _, _, kind in plain_spans(layer))
-        work += [(start, end, inner, depth + 1) for _, _, inner in layers_of(layer)]
+        seen.add((*place(0, len(layer)), layer))
+        for start, end, kind in plain_spans(layer):
+            span = (*place(start, end), kind)
+            if span not in known:
+                known.add(span)
+                found.add((*span[:2], f"{depth}-{kind}"))
+        work.extend((inner, _through(place, inner_place), depth + 1) for inner, inner_place in layers_of(layer))
     return base, list(found)
 
 
+def _through(outer: Place, inner: Place) -> Place:
+    return lambda start, end: outer(*inner(start, end))
+
+
 def listed(spans: list[Span]) -> str:
     """``kind:start:end`` joined by commas, by start, then in the order of :data:`KINDS`."""
     rank = {kind: i for i, kind in enumerate(KINDS)}

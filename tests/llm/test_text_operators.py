@@ -174,6 +174,18 @@ def test_layers_that_begin_like_compressed_ones():
     assert "abcdefgh1234" not in secret_scan.redacted("see x-api_key%3Dabcdefgh1234 there")
 
 
+def test_only_the_secret_is_cut_from_escaped_text():
+    # Credentials made up for this test.
+    note = secret_scan.REDACTED
+    for before, secret, after in (
+        ('{"a":"x%20y","b":1,', "token%3Dabcdefgh1234", ',"c":[1,2,3]}'.replace(",", "%2C")),
+        ("漢字%E6%BC%A2の\\u6f22段落。", "password=hunter2hunter2", "。続き%FFです"),
+        ("\\u0041b", "pass\\u0077ord=hunter2%68unter2", "\\u0020end"),
+        ("a%20", base64.b64encode(b"token=abcdefgh1234").decode(), "%20b"),
+    ):
+        assert secret_scan.redacted(before + secret + after) == before + note + after
+
+
 def held_out_errors(scored, labels, column):
     truth = {r.doc_id: r[column] for r in labels.collect()}
     held = [(r.predicted, truth[r.doc_id]) for r in scored.where("held_out").collect() if r.doc_id in truth]
