@@ -45,6 +45,9 @@ REDACTED = "[secret removed]"
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# The next line of a wrapped stretch, and the least width at which encoders wrap.
+NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
+LEAST_WIDTH = 40
 NOT_BLANK = re.compile(r"\S+")
 # First bytes of zlib/gzip, bzip2 and xz streams.
 _PACKED = ((b"\x1f\x8b", lambda b: zlib.decompressobj(47)), (b"BZh", lambda b: bz2.BZ2Decompressor()), (b"\xfd7zXZ", lambda b: lzma.LZMADecompressor()), (b"\x78", lambda b: zlib.decompressobj(47)))
@@ -153,8 +156,36 @@ def layers_of(text: str) -> Iterator[Layer]:
                     yield from ((t, whole(*m.span())) for t in unpacked(data))
     if UNICODE_ESCAPE.search(text):
         yield unescaped(text, UNICODE_ESCAPE, unicode_characters)
+    joined = 0  # end of the last wrapped stretch
     for m in BASE64.finditer(text):
-        yield from ((t, whole(*m.span())) for t in decoded(m[0]))
+        if m.start() < joined:
+            continue
+        for stretch, end in wrapped(text, m):
+            if layers := list(decoded(stretch)):
+                yield from ((t, whole(m.start(), end)) for t in layers)
+                joined = end
+                break
+
+
+def wrapped(text: str, first: re.Match) -> Iterator[tuple[str, int]]:
+    """The stretch that begins with ``first``, joined over line ends, and its end; the longest reading comes first.
+
+    Encoders break lines at a fixed width, so all lines but the last are as
+    long as the first. The last may also be text that merely follows.
+    """
+    lines, end, width = [first[0]], first.end(), len(first[0])
+    if width >= LEAST_WIDTH and width % 4 == 0:
+        while m := NEXT_LINE.match(text, end):
+            if len(m[1]) == width and not lines[-1].endswith("="):
+                lines.append(m[1])
+                end = m.end()
+                continue
+            if len(m[1]) < width and not lines[-1].endswith("=") and (len(m[1]) % 4 == 0 or text[m.end() : m.end() + 1] in ("", "\r", "\n")):
+                yield "".join([*lines, m[1]]), m.end()
+            break
+    yield "".join(lines), end
+    if len(lines) > 1:
+        yield first[0], first.end()
 
 
 def _is_text(data: bytes) -> bool:

@@ -186,6 +186,18 @@ def test_only_the_secret_is_cut_from_escaped_text():
         assert secret_scan.redacted(before + secret + after) == before + note + after
 
 
+def test_wrapped_base64():
+    # A text and credentials made up for this test.
+    rng = random.Random(2)
+    text = " ".join(f"word{rng.randint(0, 10**9)}" for _ in range(40)) + " password=hunter2hunter2 " + "and more " * 5
+    for data in (text.encode(), gzip.compress(text.encode())):
+        for width, line_end in ((64, "\n"), (76, "\r\n  ")):
+            encoded = base64.b64encode(data).decode()
+            hidden = line_end.join(encoded[i : i + width] for i in range(0, len(encoded), width))
+            for after in (" there", "\nthere it ends"):
+                assert secret_scan.redacted(f"see\n{hidden}{after}") == f"see\n{secret_scan.REDACTED}{after}"
+
+
 def held_out_errors(scored, labels, column):
     truth = {r.doc_id: r[column] for r in labels.collect()}
     held = [(r.predicted, truth[r.doc_id]) for r in scored.where("held_out").collect() if r.doc_id in truth]
