@@ -3,7 +3,8 @@
 Each sentence of a text is normalised and looked up among sentences known from
 licence notices. The identifiers found in a row are then held against ordered
 rules, longest rule first, so that a notice of several sentences is reported
-once, as the licence it spells out.
+once, as the licence it spells out. Sentences may run over several lines, with
+comment marks in front, and the conditions that a notice lists are passed over.
 """
 
 from __future__ import annotations
@@ -40,6 +41,11 @@ SENTENCES = {
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
     "all rights reserved": "reserved",
 }
+# Sentences that stand between the parts of a notice and don't tell licences apart.
+CONDITIONS = {
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
+}
 # What a run of identifiers stands for; of two rules that match at a place, the longer one holds.
 RULES = {
     ("mit-grant", "mit-notice"): "MIT",
@@ -56,22 +62,42 @@ RULES = {
     ("cc-by-sa-note",): "CC-BY-SA-4.0",
     ("reserved", "bsd-grant", "bsd-names"): "BSD-3-Clause",
     ("bsd-grant", "bsd-names"): "BSD-3-Clause",
+    ("reserved", "bsd-grant"): "BSD-2-Clause",
     ("bsd-grant",): "BSD-2-Clause",
     ("reserved",): "all-rights-reserved",
 }
 LONGEST_RULE = max(map(len, RULES))
 # Every known sentence has one of these, so texts without them need no splitting.
-MARKS = ("licen", "rights reserved", "permission", "permitted", "copy of")
-SENTENCE = re.compile(r"(?:[^.!?:\n]|[.!?:](?![\s]|$))+", re.MULTILINE)
+MARKS = ("licen", "reserved", "permission", "permitted", "copy of")
+# Pieces end at punctuation and at line ends. A sentence is one piece or several, but ends at a full stop or an empty line.
+PIECE = re.compile(r"(?:[^.!?:;\n]|[.!?:;](?![\s]|$))+", re.MULTILINE)
+FULL_STOP = re.compile(r"[.!?]|\n\s*\n")
+LIST_MARK = re.compile(r"\W*(?:[0-9]{1,2}|[a-z])\)\s", re.IGNORECASE)
 NOT_WORD = re.compile(r"[^a-z0-9]+")
+# All beginnings of known sentences, by whole words.
+BEGINNINGS = {" ".join(words[:n]) for words in map(str.split, [*SENTENCES, *CONDITIONS]) for n in range(1, len(words) + 1)}
 
 
 def sentence_ids(text: str) -> list[tuple[int, int, str | None]]:
-    """Start, end and identifier (None: unknown) of each sentence with a word in it."""
-    found = []
-    for m in SENTENCE.finditer(text):
-        if words := NOT_WORD.sub(" ", m[0].lower()).strip():
-            found.append((m.end() - len(m[0].lstrip()), m.end(), SENTENCES.get(words)))
+    """Start, end and identifier (None: unknown) of each sentence with a word in it, without known conditions and list numbers."""
+    pieces = []
+    for m in PIECE.finditer(text):
+        mark = LIST_MARK.match(m[0])
+        pieces.append((m.end() - len(m[0].lstrip()), m.end(), NOT_WORD.sub(" ", m[0][mark.end() if mark else 0 :].lower()).strip()))
+    found, i = [], 0
+    while i < len(pieces):
+        start, end, words = pieces[i]
+        last, known, j = i, words if words in SENTENCES or words in CONDITIONS else None, i
+        while words in BEGINNINGS and j + 1 < len(pieces) and pieces[j + 1][2] and not FULL_STOP.search(text, pieces[j][1], pieces[j + 1][0]):
+            j += 1
+            words += " " + pieces[j][2]
+            if words in SENTENCES or words in CONDITIONS:
+                last, known = j, words
+        if known in SENTENCES:
+            found.append((start, pieces[last][1], SENTENCES[known]))
+        elif known is None and pieces[i][2] and not (pieces[i][2].isdigit() and len(pieces[i][2]) < 3):
+            found.append((start, end, None))
+        i = last + 1
     return found
 
 

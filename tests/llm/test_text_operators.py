@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -146,6 +147,39 @@ def test_licences():
     assert {i for rule in license_scan.RULES for i in rule} == set(license_scan.SENTENCES.values())
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."""
+BSD_2 = """Copyright (c) 2020, Some Author
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+BSD_3 = f"""{BSD_2}
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
+GPL_3 = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+
+
+def test_whole_licence_texts():
+    for text, name in ((MIT, "MIT"), (BSD_2, "BSD-2-Clause"), (BSD_3, "BSD-3-Clause"), (BSD_3.replace("1. ", "(1) ").replace("2. ", "(2) ").replace("3. ", "(3) "), "BSD-3-Clause"), (GPL_3, "GPL-3.0-or-later"), (APACHE, "Apache-2.0")):
+        for width in (10_000, 80, 70):
+            for mark in ("", " * ", "# ", "// "):
+                lines = [line for part in text.split("\n") for line in textwrap.wrap(part, width) or [""]]
+                assert [found for found, _, _ in license_scan.licences_in("\n".join(mark + line for line in lines))] == [name]
+    assert [found for found, _, _ in license_scan.licences_in("A heading\nLicensed under the MIT License\nand more text")] == ["MIT"]
+
+
 def test_secrets_through_encodings(spark, odd_docs, no_docs):
     # Credentials made up for this test.
     secret = "password=hunter2hunter2"
