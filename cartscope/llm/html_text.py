@@ -38,7 +38,8 @@ LABELLED_BLOCKS = [
 COLUMNS = 7
 
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-UNSEEN = set("head script style noscript template iframe object svg math canvas audio video select textarea button datalist".split())
+UNSEEN = set("head title script style noscript template iframe object svg math canvas audio video select textarea button datalist".split())
+IN_HEAD = set("html head title base basefont bgsound link meta noframes noscript script style template".split())
 AROUND = set("nav footer aside form menu dialog fieldset".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 PART_NAMES = re.compile(
@@ -64,7 +65,14 @@ class Blocks(HTMLParser):
             self.blocks.append((self.open[-1][1] if self.open else 0, words.count(" ") + 1, self.linked, words))
         self.pieces, self.linked = [], 0
 
+    def leave_head(self) -> None:
+        """The end tag of a head may be left out; anything that can't stand in a head ends it."""
+        if self.unseen == ["head"]:
+            self.unseen = []
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in UNSEEN:
             self.unseen.append(tag)
         if tag == "a":
@@ -105,6 +113,8 @@ class Blocks(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_data(self, data):
+        if data.strip():
+            self.leave_head()
         if not self.unseen:
             self.pieces.append(data)
             if self.in_link:

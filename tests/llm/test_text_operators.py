@@ -139,6 +139,13 @@ def test_main_text():
     assert html_text.main_text("") == "" and html_text.main_text("<![odd]]>") == ""
 
 
+def test_head_without_end_tag():
+    article = "<article><h1>Fish</h1><p>One short line.</article>"
+    for start in ("<body>", "", "<body><header>Shop</header>"):
+        page = f"<html><head><meta charset=utf-8><title>x</title><style>p {{}}</style><script>var a;</script>{start}{article}"
+        assert html_text.main_text(page) == "Fish\n\nOne short line."
+
+
 def test_licences():
     text = "Some prose first.\nLicensed under the Apache License, Version 2.0.\nYou may not use this file except in compliance with the License.\nMore prose. All rights reserved."
     assert [name for name, _, _ in license_scan.licences_in(text)] == ["Apache-2.0", "all-rights-reserved"]
