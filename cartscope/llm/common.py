@@ -21,6 +21,8 @@ from cartscope.sources.storage import join as join_path
 # White space as the text contracts define it: space and the controls from tab to carriage return.
 ASCII_SPACE = r"[\x20\x09-\x0D]+"
 
+BROADCAST_ROWS = 500_000  # tables of a few ids and hashes are sent to all tasks up to this many rows, some 50 MB
+
 _SHARED: set[str] = set()  # applications whose executors have the package
 
 
@@ -79,18 +81,28 @@ def held_out(id_column: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A written table of ids, sent to all tasks if it has few rows, so that the texts it is joined with stay where they are.
+
+    A larger one is left to Spark, which then deals both sides by the key.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def without_rows(docs: DataFrame, marks: DataFrame, id_column: str, key: Column) -> DataFrame:
-    """``docs`` without the rows in ``marks``, all columns unchanged.
+    """``docs`` without the rows in the written table ``marks``, all columns unchanged.
 
     A mark names a row by ``drop_id`` and ``drop_key``, the value of ``key``.
     If it is ``repeated``, the row that stays has the same two, and one of
     them is kept.
     """
     same = lambda m: docs[id_column].cast("long").eqNullSafe(m["drop_id"]) & (key == m["drop_key"])
+    marks = broadcast_if_small(marks)
     repeated = marks.where("repeated").select("drop_id", "drop_key").distinct()
     dropped = marks.where("not repeated").select("drop_id", "drop_key")
     rest = docs.join(dropped, same(dropped), "left_anti")
     if repeated.isEmpty():
         return rest
-    once = docs.join(repeated, same(repeated), "left_semi").withColumn("__key", key).dropDuplicates([id_column, "__key"]).drop("__key")
+    own = f"key-{uuid.uuid4().hex}"  # no column of the documents has this name
+    once = docs.join(repeated, same(repeated), "left_semi").withColumn(own, key).dropDuplicates([id_column, own]).drop(own)
     return rest.join(repeated, same(repeated), "left_anti").unionByName(once)

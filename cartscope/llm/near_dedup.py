@@ -6,13 +6,14 @@ consistent weighted sampling draws samples that two documents share with the
 probability of their weighted Jaccard similarity. Samples are banded; documents
 that meet in a band are verified on their shingles.
 
-No band is expanded into pairs. Its documents are compared with one of them,
-the pivot; those that are not similar to it go on to the next round with more
-pivots, until each is linked or has met all others that were left. A linked
-document may still be similar to one that its pivot isn't similar to. Distances
-(one less the similarity) obey the triangle inequality, so such a document is
-not far from the pivot either; these are compared at the end, unless other links
-already connect them. Groups are the connected components of all links.
+No band is expanded into pairs. Its documents are compared with one of them, the
+pivot: the one that meets most others over all bands, which in a group of edited
+copies is close to the version they stem from. Two documents that differ from the
+pivot can only be similar to each other if they share much of what they differ in.
+So the differences are sampled and banded in their turn, the rarer the shingle the
+likelier it is drawn, and whoever meets there is compared in the next round. No two
+documents are compared twice, so the rounds end. Groups are the connected components
+of all links.
 """
 
 from __future__ import annotations
@@ -22,22 +23,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartscope.llm.common import map_batches, map_columns, whole_text, without_rows, written
+from cartscope.llm.common import broadcast_if_small, map_batches, map_columns, whole_text, without_rows, written
+from cartscope.llm.links import components
 from cartscope.sources.tables import read_table
 
 WIDTH = 5  # words in a shingle
 SIMILAR = 0.8
-NEARBY = 2 * SIMILAR - 1  # a document less similar to a pivot than this is similar to none that the pivot is similar to
 BANDS, ROWS = 10, 3  # samples are banded: ROWS of them must agree in one of BANDS; of pairs at SIMILAR, 0.08 % never meet
 RARITY = 0.25  # what the rarest shingle weighs more than one in every document
 COUNTERS = 1 << 18  # document frequencies are kept by a hash below this number
-PARTS = 256  # a document's weight is also summed up in so many parts, by the shingles' hashes
-ROUNDING = 1e-6  # what sums of weights may be off by
+DIFFERENCE_BANDS, DIFFERENCE_ROWS = 40, 3  # the same for differences; of documents that share half of theirs, 0.5 % never meet
+FEW = 8  # in a band of no more than these, every document is a pivot
 GROUP = 500  # documents compared with a pivot in one task; more are dealt to several
-GROWTH = 4  # times as many pivots in each further round
 _MIX = np.random.default_rng(20240229)
 _WORD_MIX = _MIX.integers(0, 1 << 63, WIDTH, np.uint64) * np.uint64(2) + np.uint64(1)
 _SAMPLE_MIX = _MIX.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -47,6 +47,7 @@ _LOG_GAMMA = np.log(_MIX.gamma(2.0, 1.0, 1 << 16)).astype(np.float32)
 # A random value for each byte, and which bytes belong to words (all but ASCII white space).
 _BYTES = _MIX.integers(0, 1 << 63, 256, np.uint64)
 _IN_WORD = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
+_DIFFERENCE_MIX = _MIX.integers(0, 1 << 63, DIFFERENCE_BANDS * DIFFERENCE_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 BLOCK = 1024  # shingles sampled at a time
 
 
@@ -100,14 +101,14 @@ def weights(hashed: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.nd
     return ((1 + np.log(counts)) * rarity[_counter(hashed)]).astype(np.float32)
 
 
-def samples(hashed: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """One consistent sample per row of :data:`_SAMPLE_MIX`: the hash of the chosen shingle and its step."""
-    best = np.full(len(_SAMPLE_MIX), np.inf, np.float32)
-    chosen = np.zeros(len(_SAMPLE_MIX), np.uint64)
-    every = np.arange(len(_SAMPLE_MIX))
+def samples(hashed: np.ndarray, weight: np.ndarray, mix: np.ndarray = _SAMPLE_MIX) -> np.ndarray:
+    """One consistent sample per row of ``mix``: the hash of the chosen shingle and its step."""
+    best = np.full(len(mix), np.inf, np.float32)
+    chosen = np.zeros(len(mix), np.uint64)
+    every = np.arange(len(mix))
     for at in range(0, len(hashed), BLOCK):
         part, log_weight = hashed[at : at + BLOCK], np.log(weight[at : at + BLOCK])
-        bits = (part * _SAMPLE_MIX[:, None]).view(np.uint16).reshape(len(every), len(part), 4)
+        bits = (part * mix[:, None]).view(np.uint16).reshape(len(every), len(part), 4)
         r = _GAMMA[bits[:, :, 3]]
         offset = bits[:, :, 1] * np.float32(1 / 65536)
         step = np.floor(log_weight / r + offset)
@@ -128,16 +129,21 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return shared / union if union else 1.0
 
 
-def weight_parts(hashed: np.ndarray, weight: np.ndarray) -> bytes:
-    """The document's weight in each of :data:`PARTS` parts of its shingles."""
-    return np.bincount((hashed >> np.uint64(8)).astype(np.int64) % PARTS, weight, PARTS).astype(np.float32).tobytes()
+def banded(drawn: np.ndarray, bands: int) -> list[int]:
+    """One hash per band of the samples."""
+    rows = drawn.reshape(bands, -1)
+    mixed = np.arange(1, bands + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    for i in range(rows.shape[1]):
+        mixed = (mixed ^ rows[:, i]) * np.uint64(0xFF51AFD7ED558CCD)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed.view(np.int64).tolist()
 
 
-def most_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """What the similarity of two documents is at most: in no part can they share more than the lighter one has."""
-    shared = np.minimum(a, b).sum(dtype=float)
-    union = a.sum(dtype=float) + b.sum(dtype=float) - shared
-    return shared / union + ROUNDING if union else 1.0
+def difference_bands(a: np.ndarray, b: np.ndarray, rarity: np.ndarray) -> list[int]:
+    """Bands of the shingles that only one of two texts has, weighted by the square of their rarity."""
+    apart = np.setxor1d(a, b, assume_unique=True)
+    rare = (rarity[_counter(apart)] - 1) / RARITY + 1e-3
+    return banded(samples(apart, rare.astype(np.float32) ** 2, _DIFFERENCE_MIX), DIFFERENCE_BANDS) if len(apart) else []
 
 
 def rarities(docs: DataFrame) -> np.ndarray:
@@ -186,148 +192,88 @@ def text_key(text: str) -> bytes:
 
 def _sketch(rarity: np.ndarray):
     def start():
-        def sketch(text: str) -> tuple[list[int], bytes]:
+        def bands(text: str) -> list[int]:
             found = shingles(text)
-            weight = weights(*found, rarity)
-            drawn = samples(found[0], weight).reshape(BANDS, ROWS)
-            mixed = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-            for i in range(ROWS):
-                mixed = (mixed ^ drawn[:, i]) * np.uint64(0xFF51AFD7ED558CCD)
-                mixed ^= mixed >> np.uint64(32)
-            return mixed.view(np.int64).tolist(), weight_parts(found[0], weight)
-
-        def work(ids, prints, texts):
-            sketches = [sketch(text) for text in texts]
-            return [ids, prints, [text_key(text) for text in texts], [bands for bands, _ in sketches], [parts for _, parts in sketches]]
+            return banded(samples(found[0], weights(*found, rarity)), BANDS)
 
-        return work
+        return lambda ids, prints, texts: [ids, prints, [text_key(text) for text in texts], [bands(text) for text in texts]]
 
     return start
 
 
 def _texts_of_nodes():
-    def work(nodes, texts):
-        right = [(node, text) for node, text in zip(nodes, texts) if text_key(text) == node]  # an id may stand for several texts
-        return zip(*right) if right else [[], []]
+    def work(nodes, meets, texts):
+        right = [row for row in zip(nodes, meets, texts) if text_key(row[2]) == row[0]]  # an id may stand for several texts
+        return zip(*right) if right else [[], [], []]
 
     return work
 
 
-def _compare(load, score, least: float):
-    """Rows come sorted by pivot, each pivot's own content before the others'."""
+def _compare(rarity: np.ndarray):
+    """Rows come sorted by pivot, each pivot's own text before the others'."""
 
     def start():
         state = {}
 
-        def work(pivots, parts, others, nodes, contents):
+        def work(pivots, parts, others, crowded, nodes, meets, texts):
             out = []
-            for pivot, other, node, content in zip(pivots, others, nodes, contents):
+            for pivot, other, crowd, node, met, text in zip(pivots, others, crowded, nodes, meets, texts):
+                found = shingles(text)
+                weighted = found[0], weights(*found, rarity)
                 if not other:
-                    state["pivot"] = load(content)
-                elif (alike := score(state["pivot"], load(content))) >= least:
-                    out.append((node, pivot, alike))
-            return zip(*out) if out else [[], [], []]
+                    state["pivot"] = weighted
+                    continue
+                linked = similarity(state["pivot"], weighted) >= SIMILAR
+                out.append((node, pivot, met, linked, difference_bands(state["pivot"][0], weighted[0], rarity) if crowd else []))
+            return zip(*out) if out else [[], [], [], [], []]
 
         return work
 
     return start
 
 
-def compared_with_pivot(pairs: DataFrame, contents: DataFrame, compare) -> DataFrame:
-    """What ``compare`` finds of ``pairs`` (``node``, ``pivot``). A pivot's documents are dealt to tasks in groups of bounded size."""
-    sizes = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
-    dealt = pairs.join(sizes, "pivot").select("pivot", F.expr("pmod(hash(node), parts)").alias("part"), F.lit(True).alias("other"), "node")
-    own = sizes.select("pivot", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), F.lit(False).alias("other"), F.col("pivot").alias("node"))
-    rows = dealt.unionByName(own).join(contents, "node").select("pivot", "part", "other", "node", "content")
-    ordered = rows.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "other")
-    return map_columns(ordered, compare, "node binary, pivot binary, alike double")
-
-
-def similarities(pairs: DataFrame, weighed: DataFrame, texts: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
-    """Those of ``pairs`` whose similarity ``alike`` may be ``least`` or more.
-
-    The texts are only compared where the parts of the weight leave room for
-    :data:`SIMILAR`; below that, ``alike`` is what it is at most.
-    """
-
-    def weighted(text):
-        found = shingles(text)
-        return found[0], weights(*found, rarity)
-
-    bounded = written(compared_with_pivot(pairs, weighed, _compare(lambda parts: np.frombuffer(parts, np.float32), most_similarity, least)), "bounded")
-    exact = compared_with_pivot(bounded.where(F.col("alike") >= SIMILAR).select("node", "pivot"), texts, _compare(weighted, similarity, least))
-    return written(bounded.where(F.col("alike") < SIMILAR).unionByName(exact), "similarities")
-
-
-def pairs_past_pivot(near: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs that may be similar though only one of the two is similar to a pivot they both met.
+def compared_with_pivot(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """Whether the texts of ``pairs`` (``node``, ``pivot``) are similar, and the bands of what they differ in.
 
-    ``near`` has the similarities of at least :data:`NEARBY`. Pairs in one
-    component of ``roots`` are left out.
+    A pivot's documents are dealt to tasks in groups of bounded size.
     """
-    either = near.unionByName(near.select(F.col("pivot").alias("node"), F.col("node").alias("pivot"), "alike"))
-    root_of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-    rooted = either.join(root_of("node"), "node", "left").join(root_of("pivot"), "pivot", "left")
-    apart = ~F.coalesce("node_root", "node").eqNullSafe(F.coalesce("pivot_root", "pivot"))
-    around = written(rooted.where((F.col("alike") < SIMILAR) & apart).select("pivot", F.col("node").alias("other"), F.col("alike").alias("other_alike")), "around")
-    linked = either.where(F.col("alike") >= SIMILAR).join(around.select("pivot").distinct(), "pivot", "left_semi")
-    close = F.col("alike") - F.col("other_alike") <= 1 - SIMILAR + ROUNDING
-    met = linked.join(around, "pivot").where(close)
-    return met.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("pivot")).distinct()
+    sizes = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
+    dealt = pairs.join(sizes, "pivot").select("pivot", F.expr("pmod(hash(node), parts)").alias("part"), F.lit(True).alias("other"), "crowded", "node")
+    own = sizes.select("pivot", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), F.lit(False).alias("other"), F.lit(False).alias("crowded"), F.col("pivot").alias("node"))
+    rows = dealt.unionByName(own).join(texts, "node").select("pivot", "part", "other", "crowded", "node", "meets", "text")
+    ordered = rows.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "other")
+    return map_columns(ordered, _compare(rarity), "node binary, pivot binary, meets long, linked boolean, bands array<long>")
 
 
 def find_links(nodes: DataFrame, docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     """Links (``node``, ``pivot``) that connect all groups of similar texts."""
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    open_ = written(banded.join(crowded, "band"), "bands")
-    wanted = nodes.join(open_.select("node").distinct(), "node").select("node", F.col("first_id"))
-    picked = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["first_id"])).select("node", "text")
-    texts = written(map_columns(picked, _texts_of_nodes, "node binary, content string").dropDuplicates(["node"]), "texts")
-    weighed = nodes.select("node", F.col("weight_parts").alias("content"))
-    compared = nodes.select("node", F.col("node").alias("pivot")).limit(0)
-    near = compared.withColumn("alike", F.lit(1.0))
-    pivots = 1
-    while not open_.isEmpty():
-        # In every band the smallest node is a pivot, and of the rest as many, by hash, as the round allows.
-        bands = open_.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("first"))
-        drawn: Column = F.expr(f"pmod(xxhash64(node, {pivots}), 1000003) / 1000003.0 < {pivots - 1} / n")
-        marked = written(open_.join(bands.where("n > 1"), "band").select("band", "node", ((F.col("node") == F.col("first")) | drawn).alias("is_pivot")), "marked")
-        chosen = marked.where("is_pivot").select("band", F.col("node").alias("pivot"))
-        # Two documents may meet in many bands, but are compared once.
-        met = marked.join(chosen, "band").where("node != pivot").select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot"))
-        pairs = written(met.distinct().join(compared, ["node", "pivot"], "left_anti"), "pairs")
-        compared = compared.unionByName(pairs)
-        near = near.unionByName(similarities(pairs, weighed, texts, rarity, NEARBY - ROUNDING))
-        links = near.where(F.col("alike") >= SIMILAR).select("node", "pivot")
-        either = links.unionByName(links.select(F.col("pivot").alias("node"), F.col("node").alias("pivot")))
-        linked = chosen.join(either, "pivot").select("band", "node").distinct()
-        open_ = written(marked.where("not is_pivot").select("band", "node").join(linked, ["band", "node"], "left_anti"), "bands")
-        pivots *= GROWTH
-    links = near.where(F.col("alike") >= SIMILAR).select("node", "pivot")
-    left = written(pairs_past_pivot(near, components(links)).join(compared, ["node", "pivot"], "left_anti"), "pairs")
-    return links.unionByName(similarities(left, weighed, texts, rarity, SIMILAR).select("node", "pivot"))
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Smallest node (``root``) of the connected component of each linked node.
-
-    Alternates two steps that hang every node below the smallest neighbour of
-    its larger and its smaller neighbours, until nothing moves.
-    """
-    edges = links.select(F.greatest("node", "pivot").alias("high"), F.least("node", "pivot").alias("low")).where("high != low").distinct()
-    before = None
+    banded_nodes = nodes.select("node", F.explode("bands").alias("band"))
+    crowded = banded_nodes.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    meeting = banded_nodes.join(crowded, "band").groupBy("node").agg(F.sum("n").alias("meets"))
+    wanted = written(nodes.join(meeting, "node").select("node", "first_id", "meets", "bands"), "meeting")
+    ids = written(wanted.select("node", "first_id", "meets"), "ids")
+    picked = docs.join(broadcast_if_small(ids), docs["doc_id"].eqNullSafe(ids["first_id"])).select("node", "meets", "text")
+    texts = written(map_columns(picked, _texts_of_nodes, "node binary, meets long, text string").dropDuplicates(["node"]), "texts")
+    open_ = wanted.select(F.explode("bands").alias("band"), "node", "meets", F.lit(False).alias("linked"))
+    links = nodes.select("node", F.col("node").alias("pivot")).limit(0)
+    done = links.withColumn("crowded", F.lit(False))
     while True:
-        both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        least = both.groupBy("high").agg(F.least("high", F.min("low")).alias("root"))
-        edges = both.where("low > high").join(least, "high").select(F.col("low").alias("high"), F.col("root").alias("low")).distinct()
-        least = edges.groupBy("high").agg(F.min("low").alias("root"))
-        hung = edges.join(least, "high")
-        edges = written(hung.select(F.col("low").alias("high"), F.col("root").alias("low")).where("high != low").unionByName(least.select("high", F.col("root").alias("low"))).distinct(), "edges")
-        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(high, low))")).first()
-        if now == before:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        before = now
+        # Who meets most others comes first. Documents that are linked to one pivot need no link between them.
+        place = F.struct((-F.col("meets")).alias("less"), "node")
+        placed = open_.select("band", place.alias("place"), "linked")
+        groups = placed.groupBy("band").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.bool_and("linked").alias("all_linked")).where("n > 1 and not all_linked")
+        grouped = placed.join(groups, "band")
+        pivots = grouped.where((F.col("n") <= FEW) | (F.col("place") == F.col("first"))).select("band", F.col("place").alias("pivot"), F.col("linked").alias("pivot_linked"))
+        met = grouped.join(pivots, "band").where("pivot < place and not (linked and pivot_linked)")
+        pairs = met.groupBy(F.col("place.node").alias("node"), F.col("pivot.node").alias("pivot")).agg(F.max(F.col("n") > FEW).alias("crowded"))
+        known = done.select(F.col("node").alias("a"), F.col("pivot").alias("b"), F.col("crowded").alias("known"))
+        pairs = written(pairs.join(known, (F.col("node") == F.col("a")) & (F.col("pivot") == F.col("b")) & (F.col("known") | ~F.col("crowded")), "left_anti"), "pairs")
+        if pairs.isEmpty():
+            return links
+        done = done.unionByName(pairs)
+        compared = written(compared_with_pivot(pairs, texts, rarity), "compared")
+        links = links.unionByName(compared.where("linked").select("node", "pivot"))
+        open_ = compared.select(F.posexplode("bands").alias("i", "band"), "pivot", "node", "meets", "linked").withColumn("band", F.xxhash64("pivot", "i", "band")).drop("pivot", "i")
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -344,9 +290,8 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text"))
     rarity = rarities(texts.select("text"))
     printed = texts.select("doc_id", F.xxhash64("text").alias("text_print"), "text")
-    rows = written(map_columns(printed, _sketch(rarity), "doc_id long, text_print long, node binary, bands array<long>, weight_parts binary"), "sketches")
-    sketch = [F.min(name).alias(name) for name in ("bands", "weight_parts")]
-    nodes = written(rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"), *sketch), "nodes")
+    rows = written(map_columns(printed, _sketch(rarity), "doc_id long, text_print long, node binary, bands array<long>"), "sketches")
+    nodes = written(rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.min("bands").alias("bands")), "nodes")
     roots = components(find_links(nodes, texts, rarity))
     rooted = nodes.select("node", "first_id", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = written(rooted, "rooted")

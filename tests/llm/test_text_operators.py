@@ -330,15 +330,26 @@ def test_successive_edits_stay_together(spark):
     assert sum(len({classes[i], classes[i + 1], classes[i + 2]}) > 1 for i in chains) == 0
 
 
-def test_parts_never_hide_a_similar_text():
-    rng = random.Random(12)
-    rarity = np.ones(near_dedup.COUNTERS, np.float32)
-    for _ in range(100):
-        base = [f"w{rng.randint(0, 500)}" for _ in range(rng.randint(20, 600))]
-        texts = [" ".join(base), " ".join(edited(base, rng.randint(0, len(base) // 10), rng))]
-        found = [near_dedup.shingles(text) for text in texts]
-        parts = [np.frombuffer(near_dedup.weight_parts(f[0], near_dedup.weights(*f, rarity)), np.float32) for f in found]
-        assert near_dedup.most_similarity(*parts) >= true_similarity(rarity)(*texts)
+def test_crowd_of_edited_copies(spark):
+    """Many versions of one text, most of them too far from each other, are compared with few others and still found."""
+    rng = random.Random(17)
+    base = [f"w{rng.randint(0, 10**6)}" for _ in range(300)]
+    texts = [" ".join(edited(base, min(29, int(rng.expovariate(0.12))), rng)) for _ in range(250)]
+    branch = edited(base, 20, rng)  # a version of its own, with copies that are only like each other
+    texts += [" ".join(edited(branch, rng.randint(0, 2), rng)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rarity = near_dedup.rarities(docs.select("text"))
+    found = [near_dedup.shingles(text) for text in texts]
+    weighted = [(f[0], near_dedup.weights(*f, rarity)) for f in found]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and near_dedup.similarity(weighted[i], weighted[j]) >= near_dedup.SIMILAR:
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    got = {r["doc_id"]: r["class_id"] for r in rows(near_dedup.near_copies(docs))}
+    linked = sum(i != g for i, g in enumerate(group))
+    assert linked > 100 and sum(i != c for i, c in got.items()) >= 0.95 * linked
+    assert all(group[i] == group[c] for i, c in got.items())
 
 
 def test_pipeline(spark, sf_small, tokenizer_dir):
