@@ -1,7 +1,7 @@
 """Secret scan that looks through encodings.
 
 Every text is scanned as it is. Stretches that look encoded (URL escapes,
-Unicode escapes, base64, hexadecimal dumps, compressed bytes inside them) are
+Unicode escapes, character references, base64, hexadecimal dumps, compressed bytes inside them) are
 unwrapped and put on a worklist as new layers, which are scanned and unwrapped
 in turn until nothing new comes out. A layer seen before at the same place is
 not followed again. What is found in a layer is reported at the place in the original text
@@ -14,6 +14,7 @@ import base64
 import binascii
 import bz2
 import hashlib
+import html
 import lzma
 import re
 import zlib
@@ -43,16 +44,23 @@ REDACTED = "[secret removed]"
 
 # Escapes of URLs and of program text, and stretches long enough to be base64 with a secret inside.
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE_ESCAPE = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
+UNICODE_ESCAPE = re.compile(r"\\(?:u\{([0-9A-Fa-f]{1,6})\}|u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2})|U([0-9A-Fa-f]{8}))")
+HTML_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 # The next line of a wrapped stretch, and the least width at which encoders wrap.
 NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
 LEAST_WIDTH = 40
 NOT_BLANK = re.compile(r"\S+")
+# What base64 may follow in a path or a name, though it may also be part of it; and how much of it shows whether it is text.
+SEPARATOR = re.compile("[/_-]")
+HEAD = 24
 # First bytes of zlib/gzip, bzip2 and xz streams.
-_PACKED = ((b"\x1f\x8b", lambda b: zlib.decompressobj(47)), (b"BZh", lambda b: bz2.BZ2Decompressor()), (b"\xfd7zXZ", lambda b: lzma.LZMADecompressor()), (b"\x78", lambda b: zlib.decompressobj(47)))
-# A compressed layer is unpacked in steps of this size, so a small text cannot fill the memory.
-UNPACK_STEP = 1 << 20
+_PACKED = ((b"\x1f\x8b", lambda: zlib.decompressobj(47)), (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor), (b"\x78", lambda: zlib.decompressobj(47)))
+_MAGIC = tuple(magic for magic, _ in _PACKED)
+# A compressed layer is unpacked in steps of this size, so a small text cannot fill the memory. A step begins with the last
+# characters of the one before it, and with all of an encoded stretch that reaches into them.
+UNPACK_STEP, OVERLAP = 1 << 20, 4096
+STRETCH_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-%\\"
 
 Span = tuple[int, int, str]
 Place = Callable[[int, int], tuple[int, int]]  # from offsets in a layer to those in the text around it
@@ -75,28 +83,60 @@ def unpacked(data: bytes) -> Iterator[str]:
 
     Text may begin like a compressed stream, so it is also read as it is.
     """
-    for magic, opener in _PACKED:
-        if data.startswith(magic):
-            with suppress(zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
-                yield from _unpacked_parts(opener(data), data)
+    yield from _texts_in(lambda: iter([data]))
     with suppress(UnicodeDecodeError):
         yield data.decode("utf-8")
 
 
-def _unpacked_parts(stream, data: bytes) -> Iterator[str]:
-    rest, tail = data, b""
-    while True:
-        part = stream.decompress(rest, UNPACK_STEP)
-        if not part and not tail:
-            return
-        text = tail + part
-        if not tail and text != data and text.startswith(tuple(magic for magic, _ in _PACKED)):
-            yield from unpacked(text)
-        yield text.decode("utf-8", "replace")
-        tail = text[-4096:]
-        rest = getattr(stream, "unconsumed_tail", b"")
-        if stream.eof or not part or (not rest and getattr(stream, "needs_input", True)):
-            return
+def _texts_in(parts: Callable[[], Iterator[bytes]]) -> Iterator[str]:
+    """Texts of the compressed stream that comes in ``parts``, and of those packed inside it."""
+    start = next(parts(), b"")
+    for magic, opener in _PACKED:
+        if start.startswith(magic):
+            inner = lambda opener=opener, magic=magic: _decompressed(parts(), opener, magic)
+            yield from _texts_in(inner)
+            text = b""
+            for part in inner():
+                text += part
+                if len(text) >= UNPACK_STEP:
+                    yield text.decode("utf-8", "replace")
+                    text = text[_next_step(text) :]
+            if text:
+                yield text.decode("utf-8", "replace")
+
+
+def _decompressed(parts: Iterator[bytes], opener: Callable, magic: bytes) -> Iterator[bytes]:
+    """A compressed stream of one or several members, step by step, as far as it can be read."""
+    stream, fresh = opener(), True
+    with suppress(zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
+        for rest in parts:
+            while rest or not fresh:
+                if stream.eof:
+                    rest = stream.unused_data + rest if fresh else stream.unused_data
+                    if not rest.startswith(magic):
+                        return
+                    stream = opener()
+                out = stream.decompress(rest, UNPACK_STEP)
+                if out:
+                    yield out
+                rest = getattr(stream, "unconsumed_tail", b"")
+                # More may come out without new input.
+                fresh = not stream.eof and not rest and (getattr(stream, "needs_input", True) and len(out) < UNPACK_STEP)
+                if stream.eof and not stream.unused_data:
+                    fresh = True
+                    break
+
+
+def _next_step(text: bytes) -> int:
+    """Where the next part has to begin so that no secret or encoded stretch is cut."""
+    at = len(text) - OVERLAP
+    while at > 0:
+        start = len(text[:at].rstrip(STRETCH_BYTES))
+        before = text[:start].rstrip(b" \t")
+        if start == at or not before.endswith(b"\n"):
+            return start
+        at = len(before.rstrip(b"\r\n"))  # the stretch may be wrapped over lines
+    return 0
 
 
 def url_characters(escapes: str) -> Iterator[tuple[str, int]]:
@@ -108,7 +148,14 @@ def url_characters(escapes: str) -> Iterator[tuple[str, int]]:
 
 def unicode_characters(escape: str) -> Iterator[tuple[str, int]]:
     """The character that a Unicode escape stands for, with the escape's length."""
-    yield chr(int(escape[2:], 16)), len(escape)
+    code = int(escape[2:].strip("{}"), 16)
+    yield chr(code) if code <= 0x10FFFF else "\ufffd", len(escape)
+
+
+def html_characters(escape: str) -> Iterator[tuple[str, int]]:
+    """What a character reference stands for, with its length; unknown names stand for themselves."""
+    for i, char in enumerate(html.unescape(escape)):
+        yield char, 0 if i else len(escape)
 
 
 def unescaped(text: str, escapes: re.Pattern, characters: Callable[[str], Iterator[tuple[str, int]]]) -> Layer:
@@ -152,10 +199,12 @@ def layers_of(text: str) -> Iterator[Layer]:
         for m in NOT_BLANK.finditer(text):
             if URL_ESCAPES.search(m[0]):
                 data = unquote_to_bytes(m[0].encode("utf-8", "replace"))
-                if data.startswith(tuple(magic for magic, _ in _PACKED)) and not _is_text(data):
+                if data.startswith(_MAGIC) and not _is_text(data):
                     yield from ((t, whole(*m.span())) for t in unpacked(data))
     if UNICODE_ESCAPE.search(text):
         yield unescaped(text, UNICODE_ESCAPE, unicode_characters)
+    if "&" in text and HTML_ESCAPE.search(text):
+        yield unescaped(text, HTML_ESCAPE, html_characters)
     joined = 0  # end of the last wrapped stretch
     for m in BASE64.finditer(text):
         if m.start() < joined:
@@ -165,6 +214,31 @@ def layers_of(text: str) -> Iterator[Layer]:
                 yield from ((t, whole(m.start(), end)) for t in layers)
                 joined = end
                 break
+        else:
+            yield from parts_of(m)
+
+
+def parts_of(stretch: re.Match) -> Iterator[Layer]:
+    """Base64 that begins behind a slash, dash or underscore of a stretch, such as the last part of an address.
+
+    These characters may be base64 themselves, so each is tried; a few bytes
+    show whether text or a compressed stream begins there. It may end before
+    the stretch does.
+    """
+    body, first = stretch[0], stretch.start()
+    for m in SEPARATOR.finditer(body):
+        start, size = m.end(), HEAD
+        data = _bytes_of(body[start : start + size])
+        if data.startswith(_MAGIC):
+            whole_data = _bytes_of(body[start:])
+            yield from ((text, whole(first + start, stretch.end())) for text in _texts_in(lambda data=whole_data: iter([data])))
+        # Only as much is decoded as there is text, so a long stretch of other bytes costs little.
+        while len(text := _valid_start(data)) >= 8 and len(text.encode()) > len(data) - 4 and start + size < len(body):
+            size *= 4
+            data = _bytes_of(body[start : start + size])
+        if len(text) >= 8:
+            used = len(text.encode())
+            yield text, whole(first + start, stretch.end() if used == len(data) else first + start - (-used * 4 // 3))
 
 
 def wrapped(text: str, first: re.Match) -> Iterator[tuple[str, int]]:
@@ -188,6 +262,20 @@ def wrapped(text: str, first: re.Match) -> Iterator[tuple[str, int]]:
         yield first[0], first.end()
 
 
+def _bytes_of(stretch: str) -> bytes:
+    """Bytes that so much of a stretch of base64 stands for as has whole bytes."""
+    stretch = stretch.rstrip("=").replace("-", "+").replace("_", "/")
+    stretch = stretch[: len(stretch) - (len(stretch) % 4 == 1)]
+    return base64.b64decode(stretch + "=" * (-len(stretch) % 4))
+
+
+def _valid_start(data: bytes) -> str:
+    try:
+        return data.decode("utf-8")
+    except UnicodeDecodeError as error:
+        return data[: error.start].decode("utf-8")
+
+
 def _is_text(data: bytes) -> bool:
     try:
         return bool(data.decode("utf-8"))
