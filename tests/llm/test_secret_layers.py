@@ -55,7 +55,7 @@ def test_streams_with_several_members(pack):
 
 
 def test_large_nested_layers():
-    noise = random.Random(2).randbytes(2 << 20)
+    noise = random.Random(2).randbytes(5 << 18)
     for pack in PACKERS:
         inner = pack(encoded(noise).encode() + b" " + SECRET.encode())
         assert len(inner) > secret_scan.UNPACK_STEP
