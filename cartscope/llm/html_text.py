@@ -22,7 +22,7 @@ from cartscope.sources.tables import read_table
 
 # Labelled blocks: page part (1 article, 0 unknown, -1 around the text, or outside the article of a page that has one), then
 # words and link density of the block, of the one before and of the one after; last, whether it is main text. Whatever stands
-# in an article is main text, lists of links too. On other pages, menus and teasers give themselves away by their links.
+# in an article is main text, lists of links too. On other pages, menus and teasers give themselves away by links in a row; a single one may stand in the text.
 LABELLED_BLOCKS = [
     (1, 45, 0.0, 12, 0.0, 60, 0.0, 1), (1, 8, 0.0, 0, 0.0, 45, 0.0, 1), (1, 1, 0.0, 50, 0.0, 1, 0.0, 1), (1, 3, 0.0, 80, 0.0, 4, 1.0, 1),
     (1, 2, 1.0, 2, 1.0, 2, 1.0, 1), (1, 3, 1.0, 40, 0.0, 1, 1.0, 1), (1, 1, 1.0, 4, 1.0, 0, 0.0, 1), (1, 12, 0.0, 2, 1.0, 3, 1.0, 1),
@@ -38,8 +38,8 @@ LABELLED_BLOCKS = [
     (0, 20, 0.3, 30, 0.0, 30, 0.0, 1), (0, 4, 0.0, 1, 1.0, 8, 0.0, 1), (0, 9, 0.0, 70, 0.0, 2, 1.0, 1), (0, 12, 0.4, 8, 0.0, 10, 0.1, 1),
     (0, 2, 1.0, 2, 1.0, 3, 1.0, 0), (0, 1, 1.0, 0, 0.0, 1, 1.0, 0), (0, 30, 0.9, 6, 1.0, 8, 1.0, 0), (0, 1, 1.0, 2, 1.0, 9, 0.0, 0),
     (0, 12, 0.7, 60, 0.0, 9, 1.0, 0), (0, 45, 0.8, 3, 1.0, 40, 0.9, 0), (0, 3, 1.0, 50, 0.0, 2, 1.0, 0), (0, 2, 1.0, 40, 0.0, 0, 0.0, 0),
-    (0, 8, 0.6, 1, 1.0, 2, 1.0, 0), (0, 25, 1.0, 30, 0.9, 5, 0.0, 0), (0, 1, 0.0, 2, 1.0, 2, 1.0, 0), (0, 2, 0.0, 3, 1.0, 4, 1.0, 0),
-    (0, 1, 0.0, 2, 1.0, 2, 0.0, 1), (0, 2, 0.0, 1, 1.0, 9, 0.0, 1), (0, 3, 0.0, 2, 1.0, 0, 0.0, 1), (0, 1, 0.0, 3, 1.0, 1, 0.0, 1),
+    (0, 8, 0.6, 1, 1.0, 2, 1.0, 0), (0, 25, 1.0, 30, 0.9, 5, 0.0, 0), (0, 2, 0.0, 2, 1.0, 2, 1.0, 1), (0, 3, 0.0, 1, 1.0, 4, 1.0, 1),
+    (0, 4, 1.0, 40, 0.0, 30, 0.0, 1), (0, 2, 1.0, 12, 0.0, 9, 0.0, 1), (0, 9, 0.8, 60, 0.1, 3, 0.0, 1), (0, 1, 1.0, 3, 0.0, 50, 0.0, 1),
 ]
 COLUMNS = 7
 
@@ -170,7 +170,7 @@ def blocks_of(html: str) -> list[tuple[int, int, int, str]]:
 def block_tree() -> Trees:
     """A single decision tree fitted to :data:`LABELLED_BLOCKS`."""
     table = np.array(LABELLED_BLOCKS, float)
-    return fit_trees(table[:, :COLUMNS], table[:, COLUMNS], trees=1, depth=5, rate=1.0, min_rows=1, ridge=0.1)
+    return fit_trees(table[:, :COLUMNS], table[:, COLUMNS], trees=1, depth=7, rate=1.0, min_rows=1, ridge=0.1)
 
 
 def main_text(html: str) -> str:

@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from cartscope.llm import html_text
@@ -36,6 +37,10 @@ def test_links_and_words_decide_where_no_tag_does():
     blocks = html_text.blocks_of(f"<div>{LINKS}</div><p>{'word ' * 30}</p>")
     assert {part for part, *_ in blocks} == {0}
     assert html_text.main_text(f"<div>{LINKS}</div><p>{'word ' * 30}</p>") == " ".join(["word"] * 30)
+    tree = html_text.block_tree()
+    table = np.array(html_text.LABELLED_BLOCKS, float)
+    assert ((tree.score(table[:, :-1]) > 0.5) == table[:, -1]).all()
+    assert html_text.main_text("<p>One two three.<p><a href=x>See this</a><p>Four five six.") == "One two three.\n\nSee this\n\nFour five six."
 
 
 def plain_text(page):
