@@ -7,6 +7,7 @@ import pytest
 from cartscope.plans import (
     brand_reports,
     cohort_reports,
+    competition_reports,
     event_reports,
     price_reports,
     shopper_reports,
@@ -73,6 +74,10 @@ CASES = [
     (event_reports, "funnel_dropoff_by_daypart", "FUNNEL_DROPOFF_BY_DAYPART_SQL"),
     (price_reports, "brand_price_histogram_by_category", "BRAND_PRICE_HISTOGRAM_BY_CATEGORY_SQL"),
     (cohort_reports, "cohort_table_build_by_date", "COHORT_TABLE_BUILD_BY_DATE_SQL"),
+    (competition_reports, "cart_association_rules", "CART_ASSOCIATION_RULES_SQL"),
+    (competition_reports, "comparison_shopping", "COMPARISON_SHOPPING_SQL"),
+    (competition_reports, "brand_like_for_like", "BRAND_LIKE_FOR_LIKE_SQL"),
+    (competition_reports, "discount_response", "DISCOUNT_RESPONSE_SQL"),
 ]
 
 
