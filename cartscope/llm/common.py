@@ -81,6 +81,16 @@ def held_out(id_column: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def few_by_hash(rows: DataFrame, id_column: str, most: int) -> DataFrame:
+    """About ``most`` of the rows, or all if there are no more, picked by a hash of the id.
+
+    They are counted first, so the tasks together hand on little more than that, however many there are.
+    """
+    steps = 1 << 30
+    share = most / max(rows.count(), 1)
+    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(id_column), F.lit(steps)) < int(share * steps))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A written table of ids, sent to all tasks if it has few rows, so that the texts it is joined with stay where they are.
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartscope.llm.common import held_out, map_columns, whole_text, written
+from cartscope.llm.common import few_by_hash, held_out, map_columns, whole_text, written
 from cartscope.llm.host_rules import repeated_lines, repeated_words
 from cartscope.llm.trees import Trees, fit_trees
 from cartscope.sources.tables import read_table
@@ -77,7 +77,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     picked = docs.select(F.col(id_column).cast("long"), whole_text(text_column))
     measured = written(map_columns(picked, _measure_all, "doc_id long, statistics array<double>"), "text-statistics")
     known = labels.where("quality in (0, 1)").select(F.col("doc_id").cast("long"), F.col("quality").cast("int").alias("label"))
-    training = measured.join(known.where(~held_out("doc_id", FOLDS, HELD_FOLD)), "doc_id").select("statistics", "label", F.xxhash64("doc_id").alias("pick"))
+    picked_ids = F.broadcast(few_by_hash(known.where(~held_out("doc_id", FOLDS, HELD_FOLD)), "doc_id", max_rows))
+    training = measured.join(picked_ids, "doc_id").select("statistics", "label", F.xxhash64("doc_id").alias("pick"))
     sample = training.orderBy("pick", "statistics").limit(max_rows).collect()
     model = fit_trees(np.array([row["statistics"] for row in sample], float).reshape(-1, N_STATISTICS), np.array([row["label"] for row in sample], float))
     scored = measured.select("doc_id", held_out("doc_id", FOLDS, HELD_FOLD).alias("held_out"), "statistics")

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from cartscope.llm import byte_tokens, exact_dedup, host_rules, html_text, license_scan, near_dedup, packing, quality, secret_scan, toxicity
+from cartscope.llm.common import few_by_hash
 from cartscope.sources.tables import read_table
 
 
@@ -254,6 +255,12 @@ def test_classifiers_on_held_out_rows(spark, sf_mid, odd_docs, no_docs):
         assert score(no_docs, labels).count() == 0
 
 
+def test_training_rows_are_few(spark):
+    labels = spark.range(50_000).withColumnRenamed("id", "doc_id")
+    assert few_by_hash(labels, "doc_id", 60_000).count() == 50_000 and few_by_hash(labels.limit(0), "doc_id", 5).count() == 0
+    assert 900 < few_by_hash(labels, "doc_id", 1000).count() < 1100
+
+
 def test_sampling_estimates_weighted_similarity():
     rng = np.random.default_rng(5)
     agree = []
