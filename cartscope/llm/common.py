@@ -18,7 +18,7 @@ import cartscope
 from cartscope.session import checkpoint_dir
 from cartscope.sources.storage import join as join_path
 
-# White space as the text contracts define it: space and the controls from tab to carriage return.
+# White space: the space and the controls from tab to carriage return.
 ASCII_SPACE = r"[\x20\x09-\x0D]+"
 
 BROADCAST_ROWS = 500_000  # tables of a few ids and hashes are sent to all tasks up to this many rows, some 50 MB
