@@ -10,6 +10,7 @@ from cartscope.plans import (
     competition_reports,
     event_reports,
     price_reports,
+    recovery_reports,
     shopper_reports,
     time_reports,
 )
@@ -78,6 +79,9 @@ CASES = [
     (competition_reports, "comparison_shopping", "COMPARISON_SHOPPING_SQL"),
     (competition_reports, "brand_like_for_like", "BRAND_LIKE_FOR_LIKE_SQL"),
     (competition_reports, "discount_response", "DISCOUNT_RESPONSE_SQL"),
+    (recovery_reports, "cart_break_off", "CART_BREAK_OFF_SQL"),
+    (recovery_reports, "loss_driver_ranking", "LOSS_DRIVER_RANKING_SQL"),
+    (recovery_reports, "reminder_backtest", "REMINDER_BACKTEST_SQL"),
 ]
 
 

@@ -11,11 +11,12 @@ from cartscope.plans import (
     competition_reports,
     event_reports,
     price_reports,
+    recovery_reports,
     shopper_reports,
     time_reports,
 )
 
-MODULES = (brand_reports, cohort_reports, competition_reports, event_reports, price_reports, shopper_reports, time_reports)
+MODULES = (brand_reports, cohort_reports, competition_reports, event_reports, price_reports, recovery_reports, shopper_reports, time_reports)
 
 # Jobs stated in SQL: a function ``name`` beside a constant ``NAME_SQL``.
 JOBS = sorted(
