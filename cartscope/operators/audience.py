@@ -56,12 +56,12 @@ def _with_slots(df: DataFrame, numbered: DataFrame) -> DataFrame:
     return df.withColumn("slots", numbered.agg(F.collect_list(F.struct("slot", "since", "as_of"))).scalar())
 
 
-def open_spans(events: DataFrame, numbered: DataFrame) -> DataFrame:
+def open_spans(events: DataFrame, numbered: DataFrame, *figures: Column) -> DataFrame:
     """Carted products with the slots ``first_slot <= slot < end_slot`` at which they were still in the cart.
 
     A (user, product) is open from a time at which all its cart, removal and purchase rows (any session)
-    are carts until the next such time. ``value`` is the lowest price then, ``next_purchase`` the first
-    later purchase. Spans without a slot are left out.
+    are carts until the next such time. ``next_purchase`` is the first later purchase; ``figures`` are
+    further aggregates of the rows that opened the span. Spans without a slot are left out.
     """
     t = F.col("event_time")
     moments = (
@@ -70,7 +70,7 @@ def open_spans(events: DataFrame, numbered: DataFrame) -> DataFrame:
         .agg(
             F.bool_and(F.col("event_type") == "cart").alias("open"),
             F.bool_or(F.col("event_type") == "purchase").alias("buys"),
-            F.min("price").alias("value"),
+            *figures,
         )
     )
     # From the latest row to the earliest, what comes later is a running value.
@@ -82,10 +82,8 @@ def open_spans(events: DataFrame, numbered: DataFrame) -> DataFrame:
         F.min(F.when(F.col("buys"), t)).over(later).alias("next_purchase"),
     ).where("open")
     end = F.when(F.col("closed_at").isNull(), F.size("slots")).otherwise(_slots_before(F.col("closed_at")))
-    placed = _with_slots(spans, numbered).select(
-        "user_id", "product_id", "value", "next_purchase", _slots_before(t).alias("first_slot"), end.alias("end_slot")
-    )
-    return placed.where("first_slot < end_slot")
+    placed = _with_slots(spans, numbered).withColumns({"first_slot": _slots_before(t), "end_slot": end})
+    return placed.drop("slots").where("first_slot < end_slot")
 
 
 def active_shoppers(events: DataFrame, numbered: DataFrame) -> DataFrame:
@@ -120,7 +118,7 @@ def reminder_backtest(events: DataFrame, slots: DataFrame, horizon_hours: int =
     numbered = numbered_slots(slots)
     early = F.col("next_purchase") - F.make_dt_interval(F.lit(0), F.lit(horizon_hours))
     bought_from = F.when(F.col("next_purchase").isNotNull(), F.greatest("first_slot", _slots_before(early)))
-    spans = _with_slots(open_spans(events, numbered), numbered).withColumn("bought_from", bought_from)
+    spans = _with_slots(open_spans(events, numbered, F.min("price").alias("value")), numbered).withColumn("bought_from", bought_from)
     bought = F.coalesce(F.col("bought_from") < F.col("end_slot"), F.lit(False)).cast("long")
     money = lambda amount: amount.cast("decimal(22,2)")
 

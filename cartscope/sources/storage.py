@@ -1,6 +1,6 @@
-"""Folder listing and small marker files on the cluster's shared storage.
+"""Folder listing on the cluster's shared storage.
 
-Versioned tables and progress logs must live on storage every executor and
+Tables that jobs add to must live on storage every executor and
 the Spark driver see (HDFS, S3, ABFS, a shared mount). These helpers go
 through the Hadoop ``FileSystem`` of the session, so the same code works for
 ``file:``, ``hdfs:`` and object-store paths; the local Python file API would
@@ -38,35 +38,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing any earlier one."""
-    fs, hpath = _fs_path(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file written by :func:`write_text`."""
-    fs, hpath = _fs_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs_path(spark, path)
-    fs.mkdirs(hpath)

@@ -2,108 +2,84 @@
 
 Deliveries land as Parquet files of feed lines (``file_name, line_no,
 delivered_at, line``) in a landing folder. Every job here reads that folder as
-a stream, parses lines with the same rules as the batch ingest,
-and writes through ``foreachBatch`` into a versioned table: micro-batch ``b``
-writes version ``b`` from version ``b - 1``, so a batch replayed after a
-failure recomputes the same version and never counts twice. Progress and
-operator state live in the query's checkpoint folder, so a stopped query
-resumes where it left off.
+a stream and parses lines with the same rules as the batch ingest, each file by
+its own header and from its first delivery only.
+
+Aggregates are kept as keyed state in a :class:`StateTable`: a micro-batch adds
+what its own rows say about each key, however late they are, and rewrites
+nothing else. A batch replayed after a failure replaces its own part, so it
+never counts twice. Progress lives in the query's checkpoint folder, where a
+stopped query resumes. Each job comes with a function that reads its result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartscope.functions.columns import EVENT_TYPES
+from cartscope.operators.cleaning import valid_events
+from cartscope.operators.cohorts import GRAINS, three_way
 from cartscope.plans.feed_jobs import write_feed_events
 from cartscope.sources import storage
 from cartscope.sources.feed import FEED_COLUMNS, LANDING_SCHEMA, file_headers, parse_lines, quarantine_rows
+from cartscope.sources.state import StateTable, all_values, any_true
 from cartscope.sources.tables import EVENT_COLUMNS
 
-def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 4) -> DataFrame:
-    """Delivered lines as a stream. Redelivered files repeat identical lines,
-    which every aggregate below absorbs (distinct keys, OR, min, or a dedup on
-    the whole row); the ingest drops them explicitly by file name."""
-    return spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
 
+def delivered_lines(batch: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
+    """The micro-batch's data lines, parsed, without those of redelivered files.
 
-def clean_feed_rows(lines: DataFrame) -> DataFrame:
-    """Valid feed rows that pass cleaning (known behaviour, price present and
-    not negative), parsed line by line so it works on a stream."""
-    parsed = parse_lines(lines, header_bound=False).where("valid")
-    return parsed.where(F.col("event_type").isin(*EVENT_TYPES) & F.col("price").isNotNull() & (F.col("price") >= 0))
-
-
-# --- versioned sink ----------------------------------------------------------
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions: folders ``v<n>`` whose write finished (``_SUCCESS``)."""
-    names = [n for n in storage.list_names(spark, path) if n.startswith("v") and n[1:].isdigit()]
-    return sorted(int(n[1:]) for n in names if storage.exists(spark, storage.join(path, n, "_SUCCESS")))
-
-
-def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The newest complete version of a versioned table (empty if none)."""
-    done = _versions(spark, path)
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(storage.join(path, f"v{done[-1]}"))
-
-
-def versioned_writer(path: str, schema: str, merge):
-    """A ``foreachBatch`` function that writes version ``batch_id`` as
-    ``merge(previous version, micro-batch)``."""
+    Which delivery of a file counts, and its header, are remembered beside the
+    checkpoint, so a file may arrive in several parts.
+    """
+    files = StateTable(
+        batch.sparkSession,
+        storage.join(checkpoint, "delivered_files"),
+        "file_name string, delivered_at timestamp_ntz, _header array<string>",
+        {"delivered_at": F.min, "_header": F.max},
+    )
+    known = files.read(before=batch_id).withColumnsRenamed({"delivered_at": "_before", "_header": "_known"})
+    here = batch.groupBy("file_name").agg(F.min("delivered_at").alias("_now")).join(file_headers(batch), "file_name", "left").join(known, "file_name", "left")
+    counted = files.add(
+        here.select("file_name", F.coalesce("_before", "_now").alias("delivered_at"), F.coalesce("_known", "_header").alias("_header")), batch_id
+    )
+    fresh = batch.join(counted.select("file_name", "delivered_at"), ["file_name", "delivered_at"], "left_semi")
+    return parse_lines(fresh, headers=counted.select("file_name", "_header"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        older = [v for v in _versions(spark, path) if v < batch_id]
-        prev = spark.read.parquet(storage.join(path, f"v{older[-1]}")) if older else spark.createDataFrame([], schema)
-        merge(prev, batch).write.mode("overwrite").parquet(storage.join(path, f"v{batch_id}"))
 
-    return write
+def _run(spark: SparkSession, landing_dir: str, checkpoint: str, files_per_trigger: int, take: Callable[[DataFrame, int], None]) -> None:
+    """Give ``take`` the parsed lines of every micro-batch until all that has landed is done."""
+    lines = spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
+    stream = lines.writeStream.foreachBatch(lambda batch, batch_id: take(delivered_lines(batch, batch_id, checkpoint), batch_id))
+    stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def _run(stream: DataFrame, writer, checkpoint: str, mode: str = "append") -> None:
-    query = stream.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start()
-    query.awaitTermination()
+def _keep(table: StateTable, landing_dir: str, checkpoint: str, files_per_trigger: int, state: Callable[[DataFrame], DataFrame]) -> None:
+    """Add the ``state`` of each micro-batch's clean rows to ``table``."""
 
+    def take(parsed: DataFrame, batch_id: int) -> None:
+        table.add(state(valid_events(parsed.where("valid"))), batch_id)
 
-# --- jobs --------------------------------------------------------------------
+    _run(table.spark, landing_dir, checkpoint, files_per_trigger, take)
 
 
-def ingest_stream(spark: SparkSession, landing_dir: str, table_path: str, quarantine_path: str, checkpoint: str) -> None:
+def ingest_stream(
+    spark: SparkSession, landing_dir: str, table_path: str, quarantine_path: str, checkpoint: str, files_per_trigger: int = 100
+) -> None:
     """Append each micro-batch's valid rows to the partitioned event table
     (load id ``stream-<batch>``, replaced as a whole on replay) and its invalid
     lines to the quarantine table."""
 
-    seen_path = storage.join(checkpoint, "delivered_files")
-    seen_schema = "file_name string, delivered_at timestamp_ntz, _header array<string>"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
+    def take(parsed: DataFrame, batch_id: int) -> None:
         load_id = f"stream-{batch_id:08d}"
-        older = [storage.join(seen_path, f"v{v}") for v in _versions(spark_, seen_path) if v < batch_id]
-        seen = spark_.read.schema(seen_schema).parquet(*older) if older else spark_.createDataFrame([], seen_schema)
-        # One row per file: the delivery that counts, so that later parts of it are taken and redeliveries are not.
-        known = seen.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"), F.first("_header", ignorenulls=True).alias("_header"))
-        here = batch.groupBy("file_name").agg(F.min("delivered_at").alias("_now")).join(file_headers(batch).withColumnRenamed("_header", "_own"), "file_name", "left")
-        files = here.join(known, "file_name", "left").select(
-            "file_name", F.coalesce("delivered_at", "_now").alias("delivered_at"), F.coalesce("_header", "_own").alias("_header")
-        )
-        fresh = batch.join(files.select("file_name", "delivered_at"), ["file_name", "delivered_at"], "left_semi")
-        parsed = parse_lines(fresh, headers=files.select("file_name", "_header"))
         write_feed_events(parsed.where("valid").select(*FEED_COLUMNS), table_path, load_id)
         quarantine_rows(parsed).withColumn("load_id", F.lit(load_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("load_id").parquet(quarantine_path)
-        files.write.mode("overwrite").parquet(storage.join(seen_path, f"v{batch_id}"))
 
-    _run(line_stream(spark, landing_dir), write, checkpoint)
+    _run(spark, landing_dir, checkpoint, files_per_trigger, take)
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
@@ -111,136 +87,105 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).where(F.col("load_id").startswith("stream-")).select(*FEED_COLUMNS)
 
 
-HOURLY_SCHEMA = "window_start timestamp_ntz, event_type string, events bigint"
+def _is(event_type: str) -> F.Column:
+    return F.col("event_type") == event_type
 
 
-def hourly_event_counts_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> None:
-    """Running counts of distinct clean rows per hour and behaviour. Repeated
-    rows are dropped by a keyed dedup on all nine columns; late rows simply
-    add to their hour's count in the next version, nothing is dropped."""
-    rows = clean_feed_rows(line_stream(spark, landing_dir)).select(*EVENT_COLUMNS).dropDuplicates(EVENT_COLUMNS)
+def _clean_rows(spark: SparkSession, out: str) -> StateTable:
+    schema = (
+        "event_time timestamp_ntz, event_type string, product_id bigint, category_id bigint, category_code string, brand string, "
+        "price decimal(12,2), user_id bigint, user_session string"
+    )
+    return StateTable(spark, out, schema, {})
 
-    def merge(prev: DataFrame, batch: DataFrame) -> DataFrame:
-        add = batch.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "event_type").agg(
-            F.count(F.lit(1)).alias("events")
-        )
-        return prev.unionByName(add).groupBy("window_start", "event_type").agg(F.sum("events").cast("bigint").alias("events"))
 
-    _run(rows, versioned_writer(out, HOURLY_SCHEMA, merge), checkpoint)
+def hourly_event_counts_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str, files_per_trigger: int = 100) -> None:
+    """Keep the distinct clean rows, of which :func:`hourly_event_counts` counts each once."""
+    _keep(_clean_rows(spark, out), landing_dir, checkpoint, files_per_trigger, lambda rows: rows.select(*EVENT_COLUMNS))
 
 
-def _distinct_keys_counter(keys: list[str], count_by: list[str], name: str):
-    def merge(prev: DataFrame, batch: DataFrame) -> DataFrame:
-        add = batch.groupBy(*count_by).agg(F.count(F.lit(1)).alias(name))
-        return prev.unionByName(add).groupBy(*count_by).agg(F.sum(name).cast("bigint").alias(name))
+def hourly_event_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Distinct clean rows per hour and behaviour so far."""
+    hour = F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start")
+    return _clean_rows(spark, out).read().groupBy(hour, "event_type").agg(F.count("*").alias("events"))
 
-    return merge
 
+def _active_users(spark: SparkSession, out: str) -> StateTable:
+    return StateTable(spark, out, "day date, user_id bigint, shopped boolean", {"shopped": any_true})
 
-DAILY_COUNTS_SCHEMA = "day date, kind string, n bigint"
 
+def daily_active_users_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str, files_per_trigger: int = 100) -> None:
+    """Keep who was active on each day, and whether they carted or bought."""
+    shopped = F.col("event_type").isin("cart", "purchase").alias("shopped")
+    _keep(_active_users(spark, out), landing_dir, checkpoint, files_per_trigger, lambda rows: rows.select(F.to_date("event_time").alias("day"), "user_id", shopped))
 
-def daily_active_users_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> None:
-    """Distinct active shoppers per day (any clean row) and, among them, those
-    who carted or bought. Each (day, user, kind) passes the keyed dedup once,
-    so the sink only adds first sightings."""
-    rows = clean_feed_rows(line_stream(spark, landing_dir))
-    kinds = F.when(F.col("event_type").isin("cart", "purchase"), F.array(F.lit("users"), F.lit("shoppers"))).otherwise(
-        F.array(F.lit("users"))
-    )
-    firsts = rows.select(F.to_date("event_time").alias("day"), "user_id", F.explode(kinds).alias("kind")).dropDuplicates(
-        ["day", "user_id", "kind"]
-    )
-    _run(firsts, versioned_writer(out, DAILY_COUNTS_SCHEMA, _distinct_keys_counter([], ["day", "kind"], "n")), checkpoint)
 
+def daily_active_users(spark: SparkSession, out: str) -> DataFrame:
+    """Distinct users per day so far, and those among them who carted or bought."""
+    return _active_users(spark, out).read().groupBy("day").agg(F.count("*").alias("users"), F.count_if("shopped").alias("shoppers"))
 
-def session_funnel_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> None:
-    """Distinct sessions per day reaching view, cart and purchase, counted
-    independently; each (day, session, behaviour) is added once."""
-    rows = clean_feed_rows(line_stream(spark, landing_dir)).where(
-        F.col("user_session").isNotNull() & F.col("event_type").isin("view", "cart", "purchase")
-    )
-    firsts = rows.select(
-        F.to_date("event_time").alias("day"), "user_id", "user_session", F.col("event_type").alias("kind")
-    ).dropDuplicates(["day", "user_id", "user_session", "kind"])
-    _run(firsts, versioned_writer(out, DAILY_COUNTS_SCHEMA, _distinct_keys_counter([], ["day", "kind"], "n")), checkpoint)
 
+FUNNEL = ("view", "cart", "purchase")
 
-UNIT_SCHEMA = "user_id bigint, user_session string, product_id bigint, first_cart timestamp_ntz, has_purchase boolean, has_remove boolean"
 
+def _daily_sessions(spark: SparkSession, out: str) -> StateTable:
+    flags = ", ".join(f"{kind} boolean" for kind in FUNNEL)
+    return StateTable(spark, out, f"day date, user_id bigint, user_session string, {flags}", dict.fromkeys(FUNNEL, any_true))
 
-def unit_labels_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> None:
-    """Per carted item: earliest cart time and purchase/removal flags. Each
-    micro-batch is reduced to per-item partial state and upserted by item key
-    into the versioned table (min of cart times, OR of flags), so labels move
-    from B to C or A as rows arrive and a replayed batch changes nothing."""
-    t = F.col("event_type")
-    rows = clean_feed_rows(line_stream(spark, landing_dir)).where(
-        F.col("user_session").isNotNull() & t.isin("cart", "remove_from_cart", "purchase")
-    )
-    key = ["user_id", "user_session", "product_id"]
-
-    def merge(prev: DataFrame, batch: DataFrame) -> DataFrame:
-        tt = F.col("event_type")
-        add = batch.groupBy(*key).agg(
-            F.min(F.when(tt == "cart", F.col("event_time"))).alias("first_cart"),
-            F.bool_or(tt == "purchase").alias("has_purchase"),
-            F.bool_or(tt == "remove_from_cart").alias("has_remove"),
-        )
-        return prev.unionByName(add).groupBy(*key).agg(
-            F.min("first_cart").alias("first_cart"),
-            F.bool_or("has_purchase").alias("has_purchase"),
-            F.bool_or("has_remove").alias("has_remove"),
-        )
-
-    _run(rows, versioned_writer(out, UNIT_SCHEMA, merge), checkpoint)
-
-
-def unit_labels(table: DataFrame) -> DataFrame:
-    """Labels of carted items from the unit table kept by :func:`unit_labels_stream`."""
-    return table.where(F.col("first_cart").isNotNull()).select(
-        "user_id",
-        "user_session",
-        "product_id",
-        F.when(F.col("has_purchase"), "A").when(F.col("has_remove"), "C").otherwise("B").alias("group_type"),
-        "first_cart",
-    )
 
+def session_funnel_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str, files_per_trigger: int = 100) -> None:
+    """Keep which funnel steps each session reached on each day. Rows without a
+    session count for no step, but their day is kept too."""
+    steps = [_is(kind).alias(kind) for kind in FUNNEL]
+    day = F.to_date("event_time").alias("day")
+    user = F.when(F.col("user_session").isNotNull(), F.col("user_id")).alias("user_id")
+    _keep(_daily_sessions(spark, out), landing_dir, checkpoint, files_per_trigger, lambda rows: rows.select(day, user, "user_session", *steps))
 
-TIMEOUT_SCHEMA = "user_id bigint, user_session string, product_id bigint, first_cart timestamp_ntz, closes array<timestamp_ntz>"
 
+def session_funnel(spark: SparkSession, out: str) -> DataFrame:
+    """Distinct sessions per day that viewed, carted and bought, counted
+    independently, for each day with any clean row."""
+    counts = [F.count_if(F.col(kind) & F.col("user_session").isNotNull()).alias(f"{kind}_sessions") for kind in FUNNEL]
+    return _daily_sessions(spark, out).read().groupBy("day").agg(*counts)
 
-def cart_timeouts_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> None:
-    """Per carted item: earliest cart time and the distinct times of its
-    purchase and removal rows, merged by item key into the versioned table
-    micro-batch by micro-batch; :func:`cart_timeouts` then flags items with no
-    close within the timeout, so a late close or a late earlier cart still
-    changes the answer."""
-    t = F.col("event_type")
-    rows = clean_feed_rows(line_stream(spark, landing_dir)).where(
-        F.col("user_session").isNotNull() & t.isin("cart", "remove_from_cart", "purchase")
-    )
-    key = ["user_id", "user_session", "product_id"]
 
-    def merge(prev: DataFrame, batch: DataFrame) -> DataFrame:
-        tt = F.col("event_type")
-        add = batch.groupBy(*key).agg(
-            F.min(F.when(tt == "cart", F.col("event_time"))).alias("first_cart"),
-            F.collect_set(F.when(tt != "cart", F.col("event_time"))).alias("closes"),
-        )
-        both = prev.unionByName(add)
-        return both.groupBy(*key).agg(
-            F.min("first_cart").alias("first_cart"),
-            F.array_distinct(F.flatten(F.collect_list("closes"))).alias("closes"),
-        )
+def _carted_items(spark: SparkSession, out: str) -> StateTable:
+    schema = "user_id bigint, user_session string, product_id bigint, first_cart timestamp_ntz, has_purchase boolean, has_remove boolean"
+    return StateTable(spark, out, schema, {"first_cart": F.min, "has_purchase": any_true, "has_remove": any_true})
+
+
+def unit_labels_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str, files_per_trigger: int = 100) -> None:
+    """Keep each item's earliest cart time and whether it was bought or removed,
+    so labels move from B to C or A as rows arrive."""
+    state = [F.when(_is("cart"), F.col("event_time")).alias("first_cart"), _is("purchase").alias("has_purchase"), _is("remove_from_cart").alias("has_remove")]
+    of_items = F.col("user_session").isNotNull() & ~_is("view")
+    _keep(_carted_items(spark, out), landing_dir, checkpoint, files_per_trigger, lambda rows: rows.where(of_items).select(*GRAINS["item"], *state))
+
+
+def unit_labels(spark: SparkSession, out: str) -> DataFrame:
+    """Carted items so far with their cohort and earliest cart time."""
+    carted = _carted_items(spark, out).read().where(F.col("first_cart").isNotNull())
+    return carted.select(*GRAINS["item"], three_way(F.col("has_purchase"), F.col("has_remove")).alias("group_type"), "first_cart")
+
+
+def _cart_closes(spark: SparkSession, out: str) -> StateTable:
+    schema = "user_id bigint, user_session string, product_id bigint, first_cart timestamp_ntz, closes array<timestamp_ntz>"
+    return StateTable(spark, out, schema, {"first_cart": F.min, "closes": all_values})
+
 
-    _run(rows, versioned_writer(out, TIMEOUT_SCHEMA, merge), checkpoint)
+def cart_timeouts_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str, files_per_trigger: int = 100) -> None:
+    """Keep each item's earliest cart time and the times of its purchases and
+    removals, so a late close or a late earlier cart still changes the answer."""
+    t = F.col("event_time")
+    state = [F.when(_is("cart"), t).alias("first_cart"), F.when(_is("cart"), F.array().cast("array<timestamp_ntz>")).otherwise(F.array(t)).alias("closes")]
+    of_items = F.col("user_session").isNotNull() & ~_is("view")
+    _keep(_cart_closes(spark, out), landing_dir, checkpoint, files_per_trigger, lambda rows: rows.where(of_items).select(*GRAINS["item"], *state))
 
 
-def cart_timeouts(table: DataFrame, timeout_minutes: int = 60) -> DataFrame:
+def cart_timeouts(spark: SparkSession, out: str, timeout_minutes: int = 60) -> DataFrame:
     """Carted items with no purchase or removal within ``timeout_minutes`` of
     their earliest cart."""
     c = F.col("first_cart")
     limit = c + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(timeout_minutes))
     closed = F.exists("closes", lambda x: (x >= c) & (x <= limit))
-    return table.where(c.isNotNull() & ~closed).select("user_id", "user_session", "product_id", c.alias("cart_time"))
+    return _cart_closes(spark, out).read().where(c.isNotNull() & ~closed).select(*GRAINS["item"], c.alias("cart_time"))

@@ -55,7 +55,18 @@ def test_merging_in_parts_equals_one_run(spark, sf_small, tmp_path):
     merge_feed_into_cohorts(spark, lines.where(F.hash("file_name", "delivered_at") % 2 == 0), str(tmp_path / "parts"))
     assert table(merge_feed_into_cohorts(spark, lines, str(tmp_path / "parts"))) == whole
     assert table(merge_feed_into_cohorts(spark, lines, str(tmp_path / "parts"))) == whole
-    assert len(list((tmp_path / "parts").glob("run-*"))) == 2
+    assert {path.name for path in (tmp_path / "parts").iterdir()} == {"0-0", "1-1"}  # nothing new, nothing written
+
+
+def test_changed_redelivery_is_ignored(spark, tmp_path):
+    carted, bought = ("2019-12-01 10:00:00 UTC,%s,1,2,,x,3.50,4,s" % kind for kind in ("cart", "purchase"))
+    merge = lambda lines: [tuple(r)[-1] for r in merge_feed_into_cohorts(spark, lines, str(tmp_path / "state")).collect()]
+    later = F.col("delivered_at") + F.expr("INTERVAL 1 DAY")
+    assert merge(feed(spark, [])) == []
+    other = lambda *lines: feed(spark, lines).withColumn("file_name", F.lit("g.csv"))
+    assert merge(other(carted)) == ["B"]
+    assert merge(other(bought).withColumn("delivered_at", later)) == ["B"]
+    assert merge(other(bought).withColumn("file_name", F.lit("h.csv"))) == ["A"]
 
 
 def test_stream_ingest_takes_a_file_in_parts(spark, sf_small, tmp_path):

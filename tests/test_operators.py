@@ -326,16 +326,15 @@ def test_feed_parse_odd_lines(spark):
     assert got[2].brand == 'a, "b" c' and got[2].price == Decimal("1.50") and got[2].category_id is None
 
 
-def test_storage_helpers_round_trip(spark, tmp_path):
+def test_names_in_a_folder(spark, tmp_path):
     from cartscope.sources import storage
 
     root = storage.join(str(tmp_path), "log")
     assert storage.list_names(spark, root) == []
-    storage.make_dirs(spark, root)
-    storage.write_text(spark, storage.join(root, "1.json"), '{"through": "2020-01-01 00:00:00"}')
-    storage.write_text(spark, storage.join(root, "2.json"), "first\nsecond")
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "1.json").write_text("{}")
+    (tmp_path / "log" / "2.json").write_text("{}")
     assert sorted(storage.list_names(spark, root)) == ["1.json", "2.json"]
-    assert storage.read_text(spark, storage.join(root, "2.json")) == "first\nsecond"
     assert storage.exists(spark, storage.join(root, "1.json"))
     assert not storage.exists(spark, storage.join(root, "3.json"))
 
