@@ -61,12 +61,15 @@ def event_sample(spark: SparkSession, data_dir: str, n: int = 10000, seed: int =
 
     Each row gets a seeded hash of its own values and the ``n`` smallest are
     kept, so the draw does not depend on row order or partitioning and every
-    row is equally likely to be chosen. ``limit`` after ``orderBy`` plans as a
-    distributed top-n: each task keeps its ``n`` best, then one merge.
+    row is equally likely to be chosen. Only hashes in a low part of their range
+    are sorted: as many as hold some 2 * n + 1000 rows, of which fewer than ``n``
+    never turn up, so the last sort gets about that many rows from any log.
     """
     clean = load_clean(spark, data_dir)
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in EVENT_COLUMNS])
-    return clean.orderBy(h, *EVENT_COLUMNS).limit(n).select(*EVENT_COLUMNS)
+    place = h.cast("double") / 2.0**64 + 0.5
+    low = clean.where(place * clean.agg(F.count("*")).scalar() <= 2 * n + 1000)
+    return low.orderBy(h, *EVENT_COLUMNS).limit(n).select(*EVENT_COLUMNS)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
