@@ -100,7 +100,7 @@ def open_cart_audience(events: DataFrame, slots: DataFrame) -> DataFrame:
     back to costs one row however long it stays open.
     """
     numbered = numbered_slots(slots)
-    active = active_shoppers(events, numbered).join(F.broadcast(numbered.select("slot", "slot_id")), "slot")
+    active = active_shoppers(events, numbered).join(numbered.select("slot", "slot_id"), "slot")
     still_open = (F.col("slot") >= F.col("first_slot")) & (F.col("slot") < F.col("end_slot"))
     return open_spans(events, numbered).join(active, "user_id").where(still_open).select("slot_id", "user_id", "product_id")
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartscope.functions.columns import known_brand, safe_ratio
+from cartscope.functions.columns import DAYPARTS, daypart, known_brand, safe_ratio
+from cartscope.operators.brands import known_brand_units
 from cartscope.operators.cohorts import cohort_counts
 from cartscope.operators.competition import PRICE_STEPS, price_step
 
@@ -108,3 +109,36 @@ def loss_drivers(units: DataFrame, steps: Sequence[float] = PRICE_STEPS) -> Data
     ranked = tested.withColumn("strength", strength)
     rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("strength"), "dimension"))
     return ranked.select(rank.alias("rank"), "dimension", "n", "chi2", "strength")
+
+
+# What items are compared within: nothing, their brand, their shopper, or both.
+STRATA = {"all": (), "brand": ("brand",), "shopper": ("user_id",), "shopper_brand": ("user_id", "brand")}
+
+
+def evening_effect(units: DataFrame, dayparts: Sequence[tuple[str, int, int]] = DAYPARTS) -> DataFrame:
+    """Odds of removal rather than purchase in the later of two dayparts against the earlier, compared within strata.
+
+    If the ratio is above 1 over all items but near 1 within shoppers or brands, it is other shoppers or brands,
+    not the hour, that lose carts then. Strata are pooled by the Mantel-Haenszel formula, to which a stratum with
+    one daypart adds nothing. Items are counted per shopper and brand once, and all strata add up these counts.
+    Each way of sorting has a row, also without items.
+    """
+    (early, *_), (late, *_) = dayparts
+    part, group = F.col("daypart"), F.col("group_type")
+    cells = {f"{letter}_{name}": (part == name) & (group == letter) for letter in "AC" for name in (early, late)}
+    placed = known_brand_units(units).withColumn("daypart", daypart("cart_hour", dayparts)).where(group.isin("A", "C") & part.isNotNull())
+    counted = placed.groupBy("user_id", "brand").agg(*[F.count_if(test).alias(name) for name, test in cells.items()])
+    key = lambda name, by, kind: (F.col(name) if name in by else F.lit(None).cast(kind)).alias(name)
+    ways = F.array(*[F.struct(F.lit(way).alias("strata"), key("user_id", by, "bigint"), key("brand", by, "string")) for way, by in STRATA.items()])
+    strata = counted.select(*cells, F.inline(ways)).groupBy("strata", "user_id", "brand").agg(*[F.sum(name).alias(name) for name in cells])
+    a_early, a_late, c_early, c_late = (F.col(name).cast("double") for name in cells)
+    n = a_early + a_late + c_early + c_late
+    pooled = strata.groupBy("strata").agg(
+        F.sum(F.when((a_early + c_early > 0) & (a_late + c_late > 0), n)).cast("bigint").alias("units"),
+        F.sum(c_late * a_early / n).alias("lost_late"),
+        F.sum(a_late * c_early / n).alias("lost_early"),
+    )
+    rows = units.sparkSession.createDataFrame([(way,) for way in STRATA], "strata string")
+    return rows.join(pooled, "strata", "left").select(
+        "strata", F.coalesce("units", F.lit(0)).alias("units"), safe_ratio("lost_late", "lost_early").alias("odds_ratio")
+    )

@@ -68,6 +68,30 @@ SELECT CAST(row_number() OVER (ORDER BY strength DESC NULLS LAST, dimension) AS
 )
 
 
+def evening_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether evening carts are lost because of the hour itself, or because other brands and shoppers are active then."""
+    return losses.evening_effect(load_units(spark, data_dir))
+
+
+EVENING_EFFECT_ADJUSTED_SQL = (
+    "WITH "
+    + ITEM_UNITS_SQL
+    + """,
+items AS (SELECT user_id, known_brand AS brand, group_type, daypart FROM units
+          WHERE known_brand IS NOT NULL AND daypart IS NOT NULL AND group_type <> 'B'),
+sorted AS (SELECT 'all' AS strata, NULL AS stratum, group_type, daypart FROM items
+           UNION ALL SELECT 'brand', brand, group_type, daypart FROM items
+           UNION ALL SELECT 'shopper', user_id::VARCHAR, group_type, daypart FROM items
+           UNION ALL SELECT 'shopper_brand', user_id || ' ' || brand, group_type, daypart FROM items),
+counted AS (SELECT strata, stratum, count(*)::DOUBLE AS n, count(DISTINCT daypart) AS parts,
+                   count(*) FILTER (WHERE group_type = 'A' AND daypart = 'morning') AS am, count(*) FILTER (WHERE group_type = 'C' AND daypart = 'morning') AS cm,
+                   count(*) FILTER (WHERE group_type = 'A' AND daypart = 'evening') AS ae, count(*) FILTER (WHERE group_type = 'C' AND daypart = 'evening') AS ce
+            FROM sorted GROUP BY 1, 2)
+SELECT w.strata, CAST(coalesce(sum(n) FILTER (WHERE parts = 2), 0) AS BIGINT) AS units, sum(ce * am / n) / nullif(sum(ae * cm / n), 0) AS odds_ratio
+FROM (VALUES ('all'), ('brand'), ('shopper'), ('shopper_brand')) w(strata) LEFT JOIN counted c USING (strata) GROUP BY 1"""
+)
+
+
 def reminder_backtest(spark: SparkSession, data_dir: str, horizon_hours: int = 24) -> DataFrame:
     """The afternoon cart reminder tried on past data: how many open carts of active and of inactive shoppers
     were bought soon after each cut-off anyway."""

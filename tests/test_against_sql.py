@@ -81,6 +81,7 @@ CASES = [
     (competition_reports, "discount_response", "DISCOUNT_RESPONSE_SQL"),
     (recovery_reports, "cart_break_off", "CART_BREAK_OFF_SQL"),
     (recovery_reports, "loss_driver_ranking", "LOSS_DRIVER_RANKING_SQL"),
+    (recovery_reports, "evening_effect_adjusted", "EVENING_EFFECT_ADJUSTED_SQL"),
     (recovery_reports, "reminder_backtest", "REMINDER_BACKTEST_SQL"),
 ]
 

@@ -60,6 +60,20 @@ def test_loss_drivers(spark):
     assert [(r["rank"], r.dimension, r.strength) for r in single] == [(1, "brand", None), (2, "cart_hour", None), (3, "category_id", None), (4, "price_band", None)]
 
 
+def test_evening_effect(spark):
+    """Two made-up shoppers who each lose carts at all hours alike, but the one who loses more shops in the evening."""
+    counts = {(1, "A", 9): 8, (1, "C", 9): 2, (1, "A", 19): 4, (1, "C", 19): 1, (2, "A", 9): 1, (2, "C", 9): 4, (2, "A", 19): 2, (2, "C", 19): 8}
+    rows = [(user, group, "x", hour) for (user, group, hour), n in counts.items() for _ in range(n)]
+    rows += [(3, "C", "y", 19)] * 5 + [(1, "B", "x", 19), (1, "C", None, 19), (1, "C", "x", 12)]
+    units = spark.createDataFrame(rows, "user_id long, group_type string, raw_brand string, cart_hour int")
+    got = {r.strata: (r.units, r.odds_ratio) for r in losses.evening_effect(units).collect()}
+    assert got == {
+        "all": (35, pytest.approx(14 * 9 / (6 * 6))), "brand": (30, pytest.approx(9 * 9 / (6 * 6))),
+        "shopper": (30, pytest.approx(1)), "shopper_brand": (30, pytest.approx(1)),
+    }
+    assert {tuple(r) for r in losses.evening_effect(units.limit(0)).collect()} == {(way, 0, None) for way in losses.STRATA}
+
+
 def slots(spark, *rows):
     return spark.createDataFrame([(i, START + dt.timedelta(hours=h), w) for i, h, w in rows], "slot_id long, as_of timestamp_ntz, active_within_hours int")
 
