@@ -73,6 +73,9 @@ def open_spans(events: DataFrame, numbered: DataFrame, *figures: Column) -> Data
             *figures,
         )
     )
+    # These rows take much less space shuffled than sorted, so adaptive execution would join too many of them for one task.
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moments = moments.repartition(partitions, "user_id", "product_id")
     # From the latest row to the earliest, what comes later is a running value.
     latest_first = Window.partitionBy("user_id", "product_id").orderBy(F.desc("event_time"))
     later = latest_first.rowsBetween(Window.unboundedPreceding, -1)

@@ -42,3 +42,7 @@ def test_no_pairing_of_all_rows(spark, sf_small, module, job):
 def test_funnel_counts_without_expand(spark, sf_small):
     for job in (event_reports.funnel_report, event_reports.funnel_dropoff_by_daypart, event_reports.dataset_profile):
         assert "Expand" not in physical_plan(job(spark, sf_small)), job.__name__
+
+
+def test_reminder_backtest_deals_sorted_rows_over_all_partitions(spark, sf_small):
+    assert "REPARTITION_BY_NUM" in physical_plan(recovery_reports.reminder_backtest(spark, sf_small))
