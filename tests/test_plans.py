@@ -15,6 +15,8 @@ from cartscope.plans import (
     shopper_reports,
     time_reports,
 )
+from cartscope.sources.feed import valid_feed_rows
+from cartscope.sources.tables import read_table
 
 MODULES = (brand_reports, cohort_reports, competition_reports, event_reports, price_reports, recovery_reports, shopper_reports, time_reports)
 
@@ -46,3 +48,8 @@ def test_funnel_counts_without_expand(spark, sf_small):
 
 def test_reminder_backtest_deals_sorted_rows_over_all_partitions(spark, sf_small):
     assert "REPARTITION_BY_NUM" in physical_plan(recovery_reports.reminder_backtest(spark, sf_small))
+
+
+def test_a_feed_line_is_split_once(spark, sf_small):
+    lines = read_table(spark, sf_small, "landing_lines")
+    assert physical_plan(valid_feed_rows(lines)).count("regexp_extract_all(") == 1
