@@ -53,3 +53,10 @@ def test_reminder_backtest_deals_sorted_rows_over_all_partitions(spark, sf_small
 def test_a_feed_line_is_split_once(spark, sf_small):
     lines = read_table(spark, sf_small, "landing_lines")
     assert physical_plan(valid_feed_rows(lines)).count("regexp_extract_all(") == 1
+
+
+@pytest.mark.parametrize("job", ["cart_purchase_event_ratio"])
+def test_scan_tasks_hold_no_rows_to_find_repeats(spark, sf_small, job):
+    plan = physical_plan(getattr(event_reports, job)(spark, sf_small))
+    _, shuffle, below = plan.rpartition("REPARTITION_BY_COL")
+    assert shuffle and "Aggregate" not in below.partition("FileScan")[0]
