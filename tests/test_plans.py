@@ -55,7 +55,7 @@ def test_a_feed_line_is_split_once(spark, sf_small):
     assert physical_plan(valid_feed_rows(lines)).count("regexp_extract_all(") == 1
 
 
-@pytest.mark.parametrize("job", ["cart_purchase_event_ratio"])
+@pytest.mark.parametrize("job", ["cart_purchase_event_ratio", "dataset_profile"])
 def test_scan_tasks_hold_no_rows_to_find_repeats(spark, sf_small, job):
     plan = physical_plan(getattr(event_reports, job)(spark, sf_small))
     _, shuffle, below = plan.rpartition("REPARTITION_BY_COL")
