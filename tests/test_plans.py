@@ -15,6 +15,7 @@ from cartscope.plans import (
     shopper_reports,
     time_reports,
 )
+from cartscope.plans.common import load_clean
 from cartscope.sources.feed import valid_feed_rows
 from cartscope.sources.tables import read_table
 
@@ -55,6 +56,11 @@ def test_a_feed_line_is_split_once(spark, sf_small):
     assert physical_plan(valid_feed_rows(lines)).count("regexp_extract_all(") == 1
 
 
+def test_cleaning_holds_no_rows_in_scan_tasks(spark, sf_small):
+    _, shuffle, below = physical_plan(load_clean(spark, sf_small)).partition("REPARTITION_BY_COL")
+    assert shuffle and "Aggregate" not in below
+
+
 @pytest.mark.parametrize("job", ["cart_purchase_event_ratio", "dataset_profile"])
 def test_scan_tasks_hold_no_rows_to_find_repeats(spark, sf_small, job):
     plan = physical_plan(getattr(event_reports, job)(spark, sf_small))
