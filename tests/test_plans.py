@@ -61,7 +61,7 @@ def test_cleaning_holds_no_rows_in_scan_tasks(spark, sf_small):
     assert shuffle and "Aggregate" not in below
 
 
-@pytest.mark.parametrize("job", ["cart_purchase_event_ratio", "dataset_profile", "event_sample", "daily_funnel_trend"])
+@pytest.mark.parametrize("job", ["cart_purchase_event_ratio", "dataset_profile", "event_sample", "daily_funnel_trend", "hourly_funnel"])
 def test_scan_tasks_hold_no_rows_to_find_repeats(spark, sf_small, job):
     plan = physical_plan(getattr(event_reports, job)(spark, sf_small))
     _, shuffle, below = plan.rpartition("REPARTITION_BY_COL")
