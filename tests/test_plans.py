@@ -16,6 +16,7 @@ from cartscope.plans import (
     time_reports,
 )
 from cartscope.plans.common import load_clean
+from cartscope.plans.feed_jobs import restated_days
 from cartscope.sources.feed import valid_feed_rows
 from cartscope.sources.tables import read_table
 
@@ -53,7 +54,8 @@ def test_reminder_backtest_deals_sorted_rows_over_all_partitions(spark, sf_small
 
 def test_a_feed_line_is_split_once(spark, sf_small):
     lines = read_table(spark, sf_small, "landing_lines")
-    assert physical_plan(valid_feed_rows(lines)).count("regexp_extract_all(") == 1
+    for rows in (valid_feed_rows(lines), restated_days(lines)):
+        assert physical_plan(rows).count("regexp_extract_all(") == 1
 
 
 def test_cleaning_holds_no_rows_in_scan_tasks(spark, sf_small):
