@@ -37,7 +37,7 @@ RARITY = 0.25  # what the rarest shingle weighs more than one in every document
 COUNTERS = 1 << 18  # document frequencies are kept by a hash below this number
 DIFFERENCE_BANDS, DIFFERENCE_ROWS = 40, 3  # the same for differences; of documents that share half of theirs, 0.5 % never meet
 FEW = 8  # in a band of no more than these, every document is a pivot
-GROUP = 500  # documents compared with a pivot in one task; more are dealt to several
+GROUP = 50  # documents compared with a pivot in one group; more are dealt to several groups
 _MIX = np.random.default_rng(20240229)
 _WORD_MIX = _MIX.integers(0, 1 << 63, WIDTH, np.uint64) * np.uint64(2) + np.uint64(1)
 _SAMPLE_MIX = _MIX.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -235,11 +235,14 @@ def _compare(rarity: np.ndarray):
 def compared_with_pivot(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     """Whether the texts of ``pairs`` (``node``, ``pivot``) are similar, and the bands of what they differ in.
 
-    A pivot's documents are dealt to tasks in groups of bounded size.
+    A pivot's documents are dealt to tasks in groups, each with a copy of the
+    pivot's text. How many there are follows from ``n``, the size of the band in
+    which a pair met, so no task has to gather all documents of one pivot first.
+    Neither a group nor the copies of a text grow faster than the square root of ``n``.
     """
-    sizes = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
-    dealt = pairs.join(sizes, "pivot").select("pivot", F.expr("pmod(hash(node), parts)").alias("part"), F.lit(True).alias("other"), "crowded", "node")
-    own = sizes.select("pivot", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), F.lit(False).alias("other"), F.lit(False).alias("crowded"), F.col("pivot").alias("node"))
+    groups = F.ceil(F.col("n") / F.greatest(F.lit(GROUP), F.sqrt("n")))
+    dealt = pairs.select("pivot", F.pmod(F.hash("node"), groups).alias("part"), F.lit(True).alias("other"), "crowded", "node")
+    own = dealt.select("pivot", "part").distinct().select("*", F.lit(False).alias("other"), F.lit(False).alias("crowded"), F.col("pivot").alias("node"))
     rows = dealt.unionByName(own).join(texts, "node").select("pivot", "part", "other", "crowded", "node", "meets", "text")
     ordered = rows.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "other")
     return map_columns(ordered, _compare(rarity), "node binary, pivot binary, meets long, linked boolean, bands array<long>")
@@ -265,12 +268,12 @@ def find_links(nodes: DataFrame, docs: DataFrame, rarity: np.ndarray) -> DataFra
         grouped = placed.join(groups, "band")
         pivots = grouped.where((F.col("n") <= FEW) | (F.col("place") == F.col("first"))).select("band", F.col("place").alias("pivot"), F.col("linked").alias("pivot_linked"))
         met = grouped.join(pivots, "band").where("pivot < place and not (linked and pivot_linked)")
-        pairs = met.groupBy(F.col("place.node").alias("node"), F.col("pivot.node").alias("pivot")).agg(F.max(F.col("n") > FEW).alias("crowded"))
+        pairs = met.groupBy(F.col("place.node").alias("node"), F.col("pivot.node").alias("pivot")).agg(F.max(F.col("n") > FEW).alias("crowded"), F.max("n").alias("n"))
         known = done.select(F.col("node").alias("a"), F.col("pivot").alias("b"), F.col("crowded").alias("known"))
         pairs = written(pairs.join(known, (F.col("node") == F.col("a")) & (F.col("pivot") == F.col("b")) & (F.col("known") | ~F.col("crowded")), "left_anti"), "pairs")
         if pairs.isEmpty():
             return links
-        done = done.unionByName(pairs)
+        done = done.unionByName(pairs.drop("n"))
         compared = written(compared_with_pivot(pairs, texts, rarity), "compared")
         links = links.unionByName(compared.where("linked").select("node", "pivot"))
         open_ = compared.select(F.posexplode("bands").alias("i", "band"), "pivot", "node", "meets", "linked").withColumn("band", F.xxhash64("pivot", "i", "band")).drop("pivot", "i")

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import re
 import textwrap
 import zlib
 from collections import Counter, defaultdict
@@ -359,6 +360,25 @@ def test_crowd_of_edited_copies(spark):
     assert all(group[i] == group[c] for i, c in got.items())
 
 
+def test_documents_of_one_pivot_are_shared_out(spark):
+    """No task gathers all documents compared with one pivot, and each is still compared with it once."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(base)] + [" ".join(edited(base, i % 4, rng)) + f" {i}" for i in range(300)]
+    keys = [near_dedup.text_key(text) for text in texts]
+    known = spark.createDataFrame([(key, 300, text) for key, text in zip(keys, texts)], "node binary, meets long, text string")
+    pairs = spark.createDataFrame([(key, keys[0], True, 301) for key in keys[1:]], "node binary, pivot binary, crowded boolean, n long")
+    rarity = near_dedup.rarities(known.select("text"))
+    compared = near_dedup.compared_with_pivot(pairs, known, rarity)
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(pivot#\d+, part#", plan) and not re.search(r"hashpartitioning\(pivot#\d+, \d", plan)
+    found = [near_dedup.shingles(text) for text in texts]
+    weighted = [(f[0], near_dedup.weights(*f, rarity)) for f in found]
+    want = {key: near_dedup.similarity(weighted[0], w) >= near_dedup.SIMILAR for key, w in zip(keys[1:], weighted[1:])}
+    got = rows(compared)
+    assert len(got) == 300 and {bytes(r["node"]): r["linked"] for r in got} == want and len(set(want.values())) == 2
+
+
 def test_pipeline(spark, sf_small, tokenizer_dir):
     import corpus_pipeline
 
