funnel_by_brand: count sessions and list brands in one pass

Symptom: The brand funnel shuffles ten times what it reads.
Evidence: The log was read, shuffled and freed of repeats twice, once for the list of brands and once for the sessions. On 5.2 million events (0.09 GB) it read 10.4 million rows and wrote 917 MB of shuffle, 701 MB of them to find repeats.
Fix: Rows that count for no session stay in the same pass as one row of nulls per brand, so their brands are still listed and the second read and the join are gone.
Effect: at 1 GB of input CPU 529 -> 425 s, shuffle 10.20 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 0.95 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 470 MB; at 6 GB of input CPU 2383 -> 1724 s, shuffle 61.69 -> 39.74 GB, spill 0.00 -> 0.00 GB, read 11.35 -> 5.68 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 524 -> 374 s, shuffle 10.23 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 0.94 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 470 MB.

@@ -367,21 +367,15 @@ def funnel_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand (missing as ``Unknown Brand``): sessions that view, cart and buy
     it, counted independently, with view-to-cart and cart-to-purchase rates."""
     clean = load_clean(spark, data_dir).withColumn("brand", clean_brand("brand"))
-    brands = clean.select("brand").distinct()
-    touches = (
-        clean.where(F.col("user_session").isNotNull() & F.col("event_type").isin(*FUNNEL_STAGES))
-        .select("brand", "event_type", "user_id", "user_session")
-        .distinct()
-    )
+    # Other rows are kept as one row of nulls per brand, so that brands without any counted session are listed too.
+    counted = F.col("user_session").isNotNull() & F.col("event_type").isin(*FUNNEL_STAGES)
+    touches = clean.select("brand", *[F.when(counted, F.col(c)).alias(c) for c in ("event_type", "user_id", "user_session")]).distinct()
     t = F.col("event_type")
-    per = touches.groupBy("brand").agg(
+    out = touches.groupBy("brand").agg(
         F.count_if(t == "view").alias("view_sessions"),
         F.count_if(t == "cart").alias("cart_sessions"),
         F.count_if(t == "purchase").alias("purchase_sessions"),
     )
-    out = brands.join(per, "brand", "left").select(
-        "brand", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("view_sessions", "cart_sessions", "purchase_sessions")]
-    )
     return out.select(
         "*",
         safe_ratio("cart_sessions", "view_sessions").alias("view_to_cart"),

@@ -21,6 +21,7 @@ from cartscope.operators.audience import brand_substitution, open_cart_audience
 from cartscope.operators.cleaning import clean_events
 from cartscope.operators.models import cell_logit
 from cartscope.operators.quantiles import exact_quantiles
+from cartscope.plans.event_reports import funnel_by_brand
 from cartscope.sources.feed import valid_feed_rows
 from cartscope.sources.tables import EVENT_SCHEMA, read_cohorts, read_events, write_cohorts
 
@@ -112,6 +113,26 @@ def test_conversion_window(edge):
     assert two == {("s1", 1), ("s3", 1), ("s4", 1)}
 
 
+def test_brand_funnel_reads_the_log_once(spark, edge, tmp_path):
+    extra = [
+        (dt.datetime(2019, 12, 5), "remove_from_cart", 5, 10, None, "gamma", Decimal("1.00"), 12, "s12"),
+        (dt.datetime(2019, 12, 5), "purchase", 6, 10, None, "delta", Decimal("1.00"), 12, None),
+        (dt.datetime(2019, 12, 5), "view", 1, 10, None, " alpha ", Decimal("1.00"), 1, "s1"),
+        (dt.datetime(2019, 12, 5), "View", 7, 10, None, "invalid", Decimal("1.00"), 1, "s1"),
+    ]
+    edge.unionByName(spark.createDataFrame(extra, EVENT_SCHEMA)).write.parquet(str(tmp_path / "shop_events.parquet"))
+    funnel = funnel_by_brand(spark, str(tmp_path))
+    plan = funnel._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert {tuple(r) for r in funnel.collect()} == {
+        ("alpha", 2, 4, 3, 2.0, 0.75),
+        ("beta", 1, 3, 2, 3.0, 2 / 3),
+        ("Unknown Brand", 0, 1, 0, None, 0.0),
+        ("gamma", 0, 0, 0, None, None),
+        ("delta", 0, 0, 0, None, None),
+    }
+
+
 def test_converted_and_abandoned_partition_units(edge):
     events = clean_events(edge)
     conv = {tuple(r) for r in cohorts.converted_carts(events).collect()}
