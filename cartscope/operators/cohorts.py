conversion_within_days: match carts by spans as long as the window

Symptom: Labelling carts by a conversion window shuffles over seven times what it reads.
Evidence: Each item's cart day was copied to all eight days that a week's window touches before it was joined with purchases. On 5.2 million events (0.09 GB), 0.86 million rows became 6.8 million, and 670 MB of shuffle were written.
Fix: The calendar is cut into spans as long as the window, which therefore ends in the next span. Purchases are summed up for their own span and the one before, and carts are joined once, without copies.
Effect: at 1 GB of input CPU 453 -> 237 s, shuffle 8.62 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 287 -> 352 MB; at 6 GB of input CPU 2053 -> 717 s, shuffle 52.31 -> 9.89 GB, spill 0.00 -> 0.00 GB, read 11.69 -> 11.69 GB, longest task 27 -> 4 s, peak JVM execution memory of a task 677 -> 369 MB; with hot keys, at 1 GB of input CPU 460 -> 236 s, shuffle 9.03 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 338 -> 369 MB.

@@ -174,39 +174,33 @@ def label_within_days(events: DataFrame, days: int) -> DataFrame:
     when the same user buys that product, in any session, at a time p with
     ``c <= p <= c + days`` for one of the item's cart times c.
 
-    Pairs of carts and purchases are never formed. Cart times are reduced to
-    their first and last per item and day, purchases to their first and last
-    per user, product and day; each cart day is then matched, by equi-join, to
-    the ``days + 1`` calendar days its window touches. On the first day a
-    purchase must come after the earliest cart, on the last day before the
-    latest cart plus the window, and any purchase in between qualifies.
+    Pairs of carts and purchases are never formed. The calendar is cut into
+    spans of ``days`` days, so the window of a cart ends in the span after its
+    own. A purchase in the cart's span must come after it, one in the next span
+    before the end of the window. So it is enough to know the first and last
+    cart time per item and span, and per user, product and span the last
+    purchase in it and the first one in the next.
     ``censored`` marks items whose earliest cart plus the window runs past the
     last event of the log.
     """
     if days <= 0:
         raise ValueError("days must be positive")
     t = F.col("event_time")
+    span = F.floor(F.unix_date(F.to_date(t)) / days)
     carts = (
         events.where((F.col("event_type") == "cart") & F.col("user_session").isNotNull())
-        .groupBy("user_id", "user_session", "product_id", F.to_date(t).alias("cart_day"))
+        .groupBy("user_id", "user_session", "product_id", span.alias("span"))
         .agg(F.min(t).alias("c_min"), F.max(t).alias("c_max"))
     )
     buys = (
         events.where(F.col("event_type") == "purchase")
-        .groupBy("user_id", "product_id", F.to_date(t).alias("day"))
-        .agg(F.min(t).alias("p_min"), F.max(t).alias("p_max"))
+        .select("user_id", "product_id", t.alias("p"), F.posexplode(F.array(span, span - 1)).alias("later", "span"))
+        .groupBy("user_id", "product_id", "span")
+        .agg(F.max(F.when(F.col("later") == 0, F.col("p"))).alias("p_last"), F.min(F.when(F.col("later") == 1, F.col("p"))).alias("p_next"))
     )
     window = F.make_dt_interval(F.lit(days))
-    reach = carts.select("*", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("k")).withColumn(
-        "day", F.date_add("cart_day", F.col("k"))
-    )
-    hit = (
-        F.when(F.col("p_min").isNull(), F.lit(False))
-        .when(F.col("k") == 0, F.col("p_max") >= F.col("c_min"))
-        .when(F.col("k") == days, F.col("p_min") <= F.col("c_max") + window)
-        .otherwise(F.lit(True))
-    )
-    matched = reach.join(buys, ["user_id", "product_id", "day"], "left")
+    hit = (F.col("p_last") >= F.col("c_min")) | (F.col("p_next") <= F.col("c_max") + window)
+    matched = carts.join(buys, ["user_id", "product_id", "span"], "left")
     per_unit = matched.groupBy("user_id", "user_session", "product_id").agg(
         F.bool_or(hit).alias("_hit"), F.min("c_min").alias("_first")
     )

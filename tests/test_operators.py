@@ -113,6 +113,30 @@ def test_conversion_window(edge):
     assert two == {("s1", 1), ("s3", 1), ("s4", 1)}
 
 
+@pytest.mark.parametrize("days", [1, 3, 7])
+def test_conversion_window_against_all_pairs(spark, days):
+    """Made-up carts and purchases around 1970, many exactly as far apart as the window is long."""
+    rng = random.Random(days)
+    rows = []
+    for _ in range(600):
+        time = dt.datetime(1969, 12, 20) + dt.timedelta(hours=12 * rng.randint(0, 60), microseconds=rng.choice([-1, 0, 0, 1]))
+        user, session = rng.choice([None, *range(40)]), rng.choice([None, "s1", "s2", "s3"])
+        rows.append((time, rng.choice(["cart", "cart", "purchase", "view"]), rng.randint(1, 2), 1, None, None, Decimal(1), user, session))
+    window, last = dt.timedelta(days=days), max(r[0] for r in rows)
+    carts, buys = {}, {}
+    for time, kind, product, *_, user, session in rows:
+        if kind == "cart" and session:
+            carts.setdefault((user, session, product), []).append(time)
+        if kind == "purchase" and user is not None:
+            buys.setdefault((user, product), []).append(time)
+    want = {
+        (*unit, "converted" if any(c <= p <= c + window for c in times for p in buys.get(unit[::2], [])) else "lost", min(times) + window > last)
+        for unit, times in carts.items()
+    }
+    got = cohorts.label_within_days(spark.createDataFrame(rows + rows[:50], EVENT_SCHEMA), days).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
 def test_brand_funnel_reads_the_log_once(spark, edge, tmp_path):
     extra = [
         (dt.datetime(2019, 12, 5), "remove_from_cart", 5, 10, None, "gamma", Decimal("1.00"), 12, "s12"),

@@ -2,6 +2,7 @@
 and the profile count distinct keys without copying rows per counted column."""
 
 import inspect
+import re
 
 import pytest
 
@@ -68,3 +69,9 @@ def test_scan_tasks_hold_no_rows_to_find_repeats(spark, sf_small, job):
     plan = physical_plan(getattr(event_reports, job)(spark, sf_small))
     _, shuffle, below = plan.rpartition("REPARTITION_BY_COL")
     assert shuffle and "Aggregate" not in below.partition("FileScan")[0]
+
+
+def test_carts_are_not_copied_for_each_day_of_the_window(spark, sf_small):
+    plan = physical_plan(cohort_reports.conversion_within_days(spark, sf_small))
+    copied = re.findall(r"Generate .*?Filter ([^\n]*)", plan, re.DOTALL)
+    assert all("= purchase)" in rows for rows in copied)
